@@ -71,3 +71,22 @@ def round_money(col: Column, places: int = 2, precision: int = 14) -> Column:
 def rate_per_day(salary: Column, workdays: int = 260) -> Column:
     """Exact decimal daily rate of an annual salary."""
     return salary / F.lit(workdays).cast("decimal(10,0)")
+
+
+def avg_half_up(col: Column | str, places: int, input_scale: int = 0) -> Column:
+    """Mean rounded half up to ``places``, averaged as a decimal.
+
+    Averaging doubles can land a hair below a tie (9.45 stored as
+    9.4499...); a decimal mean of values with at most ``input_scale``
+    decimals is exact, so the rounding is too. Returns a double.
+    """
+    c = _c(col).cast(f"decimal({18 + input_scale},{input_scale})")
+    return F.round(F.avg(c), places).cast("double")
+
+
+def ratio_half_up(numerator: Column, denominator: Column, places: int) -> Column:
+    """numerator / denominator of whole numbers as an exact decimal, rounded
+    half up to ``places``; NULL when the denominator is 0 or NULL."""
+    num = numerator.cast("decimal(20,0)")
+    den = denominator.cast("decimal(20,0)")
+    return F.round(F.try_divide(num, den), places).cast("double")

@@ -9,8 +9,9 @@ the work, and publish results where the job's purpose is to write a table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staffline.plans import marts, staging
+from staffline.plans import marts, quality, reports, staging
 from staffline.sources import tables
 
 ROSTER = "employee_roster"
@@ -54,3 +55,120 @@ def compensation_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Compensation mart, written as a table and read back."""
     mart = marts.compensation_mart(staged_employees(spark, folder))
     return tables.Workspace(spark).publish(mart, "rpt_compensation")
+
+
+# ---------------------------------------------------------------- quality checks
+
+def row_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows loaded against the expected count (distinct EmpIDs by default)."""
+    return quality.check_row_count(roster(spark, folder))
+
+
+def duplicate_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_duplicate_keys(roster(spark, folder))
+
+
+def critical_null_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_nulls(roster(spark, folder))
+
+
+def date_order_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_date_order(roster(spark, folder))
+
+
+def future_hire_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_future_hires(roster(spark, folder))
+
+
+def salary_outlier_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.salary_outliers(roster(spark, folder))
+
+
+def orphan_manager_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_managers(roster(spark, folder))
+
+
+def status_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_status_consistency(roster(spark, folder))
+
+
+def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reconciliation_summary(roster(spark, folder))
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight verdicts over the roster; the verdicts are written with the run time."""
+    gate = quality.quality_gate(roster(spark, folder))
+    stored = tables.Workspace(spark).publish(
+        gate.withColumn("run_at", F.current_timestamp()), "quality_verdicts")
+    return stored.select("check_name", "failing_rows", "verdict")
+
+
+# ---------------------------------------------------------------- reports
+
+def avg_salary_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.avg_salary_by_department(roster(spark, folder))
+
+
+def diversity_hire_count(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.diversity_hire_count(roster(spark, folder))
+
+
+def hired_in_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hired_in_year(roster(spark, folder))
+
+
+def headcount_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.headcount_breakdowns(roster(spark, folder))
+
+
+def low_performers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.low_performers(roster(spark, folder))
+
+
+def top_absent_low_performers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_absent_low_performers(roster(spark, folder))
+
+
+def top_earners_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_earners(roster(spark, folder))
+
+
+def termination_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.termination_breakdown(roster(spark, folder))
+
+
+def gross_pay_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.gross_pay_summary(roster(spark, folder))
+
+
+def absence_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.absence_cost_summary(roster(spark, folder))
+
+
+def offboarding_list(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.offboarding_list(roster(spark, folder))
+
+
+def performance_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.performance_watchlist(roster(spark, folder))
+
+
+def pay_equity_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.pay_equity_by_department(roster(spark, folder))
+
+
+def pay_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.pay_by_gender(roster(spark, folder))
+
+
+def gender_pay_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.gender_pay_gap(roster(spark, folder))
+
+
+def workforce_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.workforce_snapshot(roster(spark, folder))
+
+
+def department_share(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.department_share(roster(spark, folder))

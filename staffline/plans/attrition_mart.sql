@@ -1,5 +1,11 @@
 -- Department attrition mart over the staging layer.
-WITH s AS (SELECT * FROM /*STAGED_EMPLOYEES*/ stg),
+-- Rounded means use exact integer arithmetic: floor((2 * 10^p * sum + n) / (2n)) / 10^p.
+WITH s AS (
+  SELECT *,
+         date_diff('day', hire_date, coalesce(termination_date, DATE '2019-07-01')) AS days,
+         CAST(CAST(engagement_score AS DECIMAL(18,6)) * 1000000 AS HUGEINT) AS eng6
+  FROM /*STAGED_EMPLOYEES*/ stg
+),
 g AS (
   SELECT department,
          count(*) AS n,
@@ -7,12 +13,15 @@ g AS (
          sum(is_terminated) AS term_n,
          count(*) FILTER (WHERE termination_category = 'Voluntary — Potentially Preventable') AS vol_n,
          count(*) FILTER (WHERE termination_category = 'Involuntary — Performance/Conduct') AS invol_n,
-         avg(tenure_years) AS tenure,
-         avg(CASE WHEN is_terminated = 1 THEN tenure_years END) AS tenure_exit,
-         avg(CASE WHEN status_simplified = 'Active' THEN engagement_score END) AS engagement,
-         avg(CASE WHEN status_simplified = 'Active' THEN satisfaction_score END) AS satisfaction,
+         sum(days) AS d_sum, count(days) AS d_n,
+         sum(days) FILTER (WHERE is_terminated = 1) AS x_sum,
+         count(days) FILTER (WHERE is_terminated = 1) AS x_n,
+         sum(eng6) FILTER (WHERE status_simplified = 'Active') AS e_sum,
+         count(eng6) FILTER (WHERE status_simplified = 'Active') AS e_n,
+         sum(satisfaction_score) FILTER (WHERE status_simplified = 'Active') AS s_sum,
+         count(satisfaction_score) FILTER (WHERE status_simplified = 'Active') AS s_n,
          sum(absence_cost_usd) AS absence_cost,
-         avg(total_absences) AS absences
+         sum(total_absences) AS a_sum, count(total_absences) AS a_n
   FROM s GROUP BY department
 )
 SELECT department,
@@ -23,11 +32,11 @@ SELECT department,
        CAST(vol_n AS BIGINT) AS voluntary_terminations,
        CAST(invol_n AS BIGINT) AS involuntary_terminations,
        ((2000 * vol_n + n) // (2 * n)) / 10.0 AS preventable_attrition_rate_pct,
-       round(tenure, 1) AS avg_tenure_years,
-       round(tenure_exit, 1) AS avg_tenure_at_exit_years,
-       round(engagement, 2) AS avg_engagement_active,
-       round(satisfaction, 2) AS avg_satisfaction_active,
+       ((20 * d_sum + 365 * d_n) // (730 * nullif(d_n, 0))) / 10.0 AS avg_tenure_years,
+       ((20 * x_sum + 365 * x_n) // (730 * nullif(x_n, 0))) / 10.0 AS avg_tenure_at_exit_years,
+       ((200 * e_sum + 1000000 * e_n) // (2000000 * nullif(e_n, 0))) / 100.0 AS avg_engagement_active,
+       ((200 * s_sum + s_n) // (2 * nullif(s_n, 0))) / 100.0 AS avg_satisfaction_active,
        CAST(absence_cost AS DECIMAL(24,2)) AS total_absence_cost_usd,
-       round(absences, 1) AS avg_absences_per_employee
+       ((20 * a_sum + a_n) // (2 * nullif(a_n, 0))) / 10.0 AS avg_absences_per_employee
 FROM g
 ORDER BY attrition_rate_pct DESC

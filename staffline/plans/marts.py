@@ -20,6 +20,8 @@ def attrition_mart(staged: DataFrame, by: str = "department") -> DataFrame:
     """
     active = F.col("status_simplified") == "Active"
     leaver = F.col("is_terminated") == 1
+    # tenure_years is whole days / 365; recover the days to average exactly
+    days = F.round(F.col("tenure_years") * F.lit(365.0)).cast("bigint")
     agg = staged.groupBy(by).agg(
         F.count(F.lit(1)).alias("total_headcount"),
         F.count_if(active).alias("active_headcount"),
@@ -28,12 +30,16 @@ def attrition_mart(staged: DataFrame, by: str = "department") -> DataFrame:
         .alias("voluntary_terminations"),
         F.count_if(F.col("termination_category") == labels.INVOLUNTARY_LABEL)
         .alias("involuntary_terminations"),
-        F.avg("tenure_years").alias("_tenure"),
-        F.avg(F.when(leaver, F.col("tenure_years"))).alias("_tenure_exit"),
-        F.avg(F.when(active, F.col("engagement_score"))).alias("_engagement"),
-        F.avg(F.when(active, F.col("satisfaction_score"))).alias("_satisfaction"),
+        F.sum(days).alias("_days"),
+        F.count(days).alias("_days_n"),
+        F.sum(F.when(leaver, days)).alias("_exit_days"),
+        F.count(F.when(leaver, days)).alias("_exit_n"),
+        numbers.avg_half_up(F.when(active, F.col("engagement_score")), 2, 6)
+        .alias("avg_engagement_active"),
+        numbers.avg_half_up(F.when(active, F.col("satisfaction_score")), 2)
+        .alias("avg_satisfaction_active"),
         F.sum("absence_cost_usd").alias("total_absence_cost_usd"),
-        F.avg("total_absences").alias("_absences"),
+        numbers.avg_half_up("total_absences", 1).alias("avg_absences_per_employee"),
     )
     return agg.select(
         F.col(by).alias("department"),
@@ -46,12 +52,13 @@ def attrition_mart(staged: DataFrame, by: str = "department") -> DataFrame:
         "involuntary_terminations",
         numbers.pct_half_up(F.col("voluntary_terminations"), F.col("total_headcount"), 1)
         .alias("preventable_attrition_rate_pct"),
-        F.round("_tenure", 1).alias("avg_tenure_years"),
-        F.round("_tenure_exit", 1).alias("avg_tenure_at_exit_years"),
-        F.round("_engagement", 2).alias("avg_engagement_active"),
-        F.round("_satisfaction", 2).alias("avg_satisfaction_active"),
+        numbers.ratio_half_up(F.col("_days"), F.col("_days_n") * 365, 1).alias("avg_tenure_years"),
+        numbers.ratio_half_up(F.col("_exit_days"), F.col("_exit_n") * 365, 1)
+        .alias("avg_tenure_at_exit_years"),
+        "avg_engagement_active",
+        "avg_satisfaction_active",
         F.col("total_absence_cost_usd").cast("decimal(24,2)").alias("total_absence_cost_usd"),
-        F.round("_absences", 1).alias("avg_absences_per_employee"),
+        "avg_absences_per_employee",
     ).orderBy(F.col("attrition_rate_pct").desc_nulls_last(), F.col("department").asc_nulls_last())
 
 
@@ -88,7 +95,7 @@ def compensation_mart(staged: DataFrame, sigmas: float = 2.0) -> DataFrame:
         F.sum(salary).alias("_annual"),
         F.sum("absence_cost_usd").alias("_absence"),
         F.count_if(beyond).alias("outlier_salary_count"),
-        F.avg("performance_rank").alias("_rank"),
+        numbers.avg_half_up("performance_rank", 2).alias("avg_performance_rank"),
         F.count_if(F.lower("performance_score") == "exceeds").alias("exceeds_count"),
     )
     return agg.select(
@@ -104,6 +111,6 @@ def compensation_mart(staged: DataFrame, sigmas: float = 2.0) -> DataFrame:
         F.round(F.col("_annual") + F.col("_absence"), 0)
         .cast("decimal(24,0)").alias("total_adjusted_payroll_cost"),
         "outlier_salary_count",
-        F.round("_rank", 2).alias("avg_performance_rank"),
+        "avg_performance_rank",
         "exceeds_count",
     )
