@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.plans import marts, quality, reports, staging
+from staffline.operators import cohort as cohorts
+from staffline.plans import marts, metrics, quality, reports, staging
 from staffline.sources import tables
 
 ROSTER = "employee_roster"
@@ -172,3 +173,74 @@ def workforce_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def department_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.department_share(roster(spark, folder))
+
+
+# ---------------------------------------------------------------- dashboard
+
+def dashboard(spark: SparkSession, folder: str, cohort: cohorts.Cohort | None = None) -> DataFrame:
+    """Dashboard view of the roster, narrowed to ``cohort`` (all rows by default)."""
+    return cohorts.select_cohort(cohorts.dashboard_view(roster(spark, folder)), cohort)
+
+
+def cohort_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.cohort_domains(dashboard(spark, folder))
+
+
+def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.headline_kpis(dashboard(spark, folder))
+
+
+def attrition_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.attrition_by_department(dashboard(spark, folder))
+
+
+def exit_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.exit_reasons(dashboard(spark, folder))
+
+
+def hires_and_exits_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.hires_and_exits_by_year(dashboard(spark, folder))
+
+
+def status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.status_breakdown(dashboard(spark, folder))
+
+
+def active_pay_by_department_gender(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.active_pay_by_department_gender(dashboard(spark, folder))
+
+
+def active_absence_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.active_absence_cost(dashboard(spark, folder))
+
+
+def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.rating_distribution(dashboard(spark, folder))
+
+
+def engagement_satisfaction_points(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.engagement_satisfaction_points(dashboard(spark, folder))
+
+
+def salary_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.salary_by_rating(dashboard(spark, folder))
+
+
+def absences_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.absences_by_rating(dashboard(spark, folder))
+
+
+def hires_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.hires_by_source(dashboard(spark, folder))
+
+
+def exceeds_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.exceeds_rate_by_source(dashboard(spark, folder))
+
+
+def diversity_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.diversity_by_rating(dashboard(spark, folder))
+
+
+def tenure_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.tenure_by_source(dashboard(spark, folder))
