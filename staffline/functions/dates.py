@@ -54,7 +54,7 @@ def parse_flexible_date(col: Column | str) -> Column:
     text = (F.when(c.rlike(_US_LONG), long_text)
             .when(c.rlike(_ISO), iso_text)
             .when(c.rlike(_US_SHORT), short_text))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def move_future_back(date_col: Column, as_of=DEFAULT_AS_OF) -> Column:

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.operators import cohort as cohorts
-from staffline.plans import marts, metrics, quality, reports, staging
-from staffline.sources import tables
+from staffline.plans import ingest, marts, metrics, quality, reports, staging
+from staffline.schema import ROSTER_COLUMNS
+from staffline.session import shared_dir
+from staffline.sources import csv_io, tables
 
 ROSTER = "employee_roster"
 EXTRACT = "employee_extract"
@@ -244,3 +246,67 @@ def diversity_by_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 def tenure_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.tenure_by_source(dashboard(spark, folder))
+
+
+# ---------------------------------------------------------------- ingestion
+
+def typed_and_quarantined(spark: SparkSession, folder: str, impute: bool = True):
+    """Parse the extract once and return (typed lines, quarantined lines).
+
+    The parsed lines are checkpointed to the shared folder, so both outputs
+    are cut from one stored copy: the raw text is parsed once, and a lost
+    executor re-reads the checkpoint instead of re-parsing the extract.
+    """
+    shared_dir(spark)
+    parsed = ingest.parse_lines(ingest.distinct_lines(extract(spark, folder))).checkpoint()
+    clean = parsed.where(F.size("bad_columns") == 0).drop("bad_columns")
+    quarantine = parsed.where(F.size("bad_columns") > 0).select(
+        "source_file", "line_number", "bad_columns")
+    if impute:
+        clean = ingest.impute_manager_ids(clean)
+    return clean, quarantine
+
+
+def extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed canonical extract lines, written with their quarantine table."""
+    typed, quarantine = typed_and_quarantined(spark, folder)
+    ws = tables.Workspace(spark)
+    ws.publish(quarantine, "extract_quarantine")
+    return ws.publish(typed, "employee_extract_typed")
+
+
+def extract_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract lines that cannot be typed, with the failing columns."""
+    return ingest.type_extract(extract(spark, folder), impute=False)[1]
+
+
+def roster_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The roster with every re-sent or new employee replaced by their latest
+    extracted record, written as the new version of the roster table."""
+    typed, _ = ingest.type_extract(extract(spark, folder))
+    merged = ingest.upsert_roster(roster(spark, folder), typed)
+    return tables.Workspace(spark).publish(merged, "employee_roster")
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.load_reconciliation(manifest(spark, folder), extract(spark, folder))
+
+
+def extract_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.column_profile(extract(spark, folder))
+
+
+def missing_manager_inspection(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.missing_manager_lines(extract(spark, folder))
+
+
+def duplicate_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.duplicate_lines(extract(spark, folder))
+
+
+def canonical_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical rows written as a header CSV folder and read back as text."""
+    typed, _ = ingest.type_extract(extract(spark, folder))
+    target = tables.Workspace(spark).path("exports", "employees_csv", tables.Workspace(spark).new_version())
+    csv_io.write_csv(typed.select(*ROSTER_COLUMNS), target)
+    return csv_io.read_csv_text(spark, target, ROSTER_COLUMNS)

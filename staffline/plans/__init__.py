@@ -14,9 +14,11 @@ from importlib import resources
 _FRAGMENTS = {
     "/*STAGED_EMPLOYEES*/": "staged_employees",
     "/*DASHBOARD_VIEW*/": "dashboard_view",
+    "/*TYPED_EXTRACT*/": "typed_extract",
+    "/*INGESTED_EXTRACT*/": "extract_ingest",
 }
 # Fragments that are building blocks only, not jobs of their own.
-_FRAGMENT_ONLY = {"dashboard_view"}
+_FRAGMENT_ONLY = {"dashboard_view", "typed_extract"}
 
 
 def reference_sql(name: str) -> str:
