@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.operators import cohort as cohorts
-from staffline.plans import ingest, marts, metrics, quality, reports, staging
+from staffline.plans import ingest, marts, metrics, quality, reports, staging, stats
 from staffline.schema import ROSTER_COLUMNS
 from staffline.session import shared_dir
 from staffline.sources import csv_io, tables
@@ -310,3 +310,41 @@ def canonical_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     target = tables.Workspace(spark).path("exports", "employees_csv", tables.Workspace(spark).new_version())
     csv_io.write_csv(typed.select(*ROSTER_COLUMNS), target)
     return csv_io.read_csv_text(spark, target, ROSTER_COLUMNS)
+
+
+# ---------------------------------------------------------------- statistics
+
+def describe_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.describe_columns(roster(spark, folder))
+
+
+def salary_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.salary_histogram(roster(spark, folder))
+
+
+def tenure_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.tenure_histogram(roster(spark, folder))
+
+
+def salary_density(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.salary_density(roster(spark, folder))
+
+
+def box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.salary_box_stats(roster(spark, folder))
+
+
+def department_status_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.department_status_crosstab(roster(spark, folder))
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.correlation_matrix(roster(spark, folder))
+
+
+def satisfaction_trend_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.satisfaction_trend_bootstrap(roster(spark, folder))
+
+
+def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.approx_salary_quantiles(roster(spark, folder))
