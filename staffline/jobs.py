@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.operators import cohort as cohorts
-from staffline.plans import ingest, marts, metrics, quality, reports, staging, stats
+from pyspark.ml import PipelineModel
+
+from staffline.functions import dates as date_fns
+from staffline.plans import ingest, marts, metrics, quality, reports, risk, scenarios as scen, staging, stats
 from staffline.schema import ROSTER_COLUMNS
 from staffline.session import shared_dir
 from staffline.sources import csv_io, tables
@@ -348,3 +351,147 @@ def satisfaction_trend_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return stats.approx_salary_quantiles(roster(spark, folder))
+
+
+# ---------------------------------------------------------------- attrition risk
+
+def _report_columns() -> tuple:
+    """Dashboard-view columns carried next to the model features for reporting."""
+    return ("EmploymentStatus", "Department", "Employee_Name", "Position", "PerformanceScore",
+            F.col("Salary").alias("SalaryAmount"), F.col("Absences").alias("AbsenceDays"),
+            date_fns.tenure_years("DateofHire", "DateofTermination").alias("TenureRaw"))
+
+
+_FITTED: dict[str, tuple[PipelineModel, str]] = {}
+
+
+def risk_model(spark: SparkSession, folder: str, settings: risk.ModelSettings = risk.ModelSettings()):
+    """The fitted attrition model for this roster and its saved code lists.
+
+    The model and the category codes are saved under the workspace, keyed
+    by a content fingerprint of the roster and the settings. A job that
+    finds them loads them; only the first job on new data fits. Returns
+    (model, codes DataFrame, model folder).
+    """
+    data = roster(spark, folder)
+    key = f"{risk.data_fingerprint(data)}-{settings.trees}-{settings.learning_rate}-" \
+          f"{settings.depth}-{settings.subsample}-{settings.seed}"
+    ws = tables.Workspace(spark)
+    model_dir = ws.path("models", "attrition_risk", key)
+    if key in _FITTED:
+        model, model_dir = _FITTED[key]
+        return model, spark.read.parquet(f"{model_dir}/codes"), model_dir
+    try:
+        model = PipelineModel.load(f"{model_dir}/model")
+        codes = spark.read.parquet(f"{model_dir}/codes")
+    except Exception:
+        shared_dir(spark)
+        codes_df = risk.category_codes(cohorts.dashboard_view(data))
+        codes_df.write.mode("overwrite").parquet(f"{model_dir}/codes")
+        codes = spark.read.parquet(f"{model_dir}/codes")
+        features = risk.risk_features(data, codes).checkpoint()
+        model = risk.train(features, settings)
+        model.write().overwrite().save(f"{model_dir}/model")
+        model = PipelineModel.load(f"{model_dir}/model")
+    _FITTED[key] = (model, model_dir)
+    return model, codes, model_dir
+
+
+def risk_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Model features and label for every roster row, codes from the roster."""
+    return risk.risk_features(roster(spark, folder)).select("EmpID", *risk.FEATURES, risk.LABEL)
+
+
+def scored_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roster row scored by the fitted model, with report columns."""
+    model, codes, _ = risk_model(spark, folder)
+    feats = risk.risk_features(roster(spark, folder), codes, keep=_report_columns())
+    return risk.with_tier(risk.score(model, feats))
+
+
+def attrition_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk score and tier per roster row, written as a table."""
+    scored = scored_roster(spark, folder).select("EmpID", "RiskScore", "RiskLabel")
+    return tables.Workspace(spark).publish(scored, "attrition_risk_scores")
+
+
+def cross_validated_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean held-out ROC-AUC over five folds, as one row."""
+    shared_dir(spark)
+    auc = risk.cross_validated_auc(risk.risk_features(roster(spark, folder)), folds=5)
+    return spark.createDataFrame([(5, float(auc))], "folds int, mean_auc double")
+
+
+def risk_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.risk_summary(scored_roster(spark, folder))
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    model, _, _ = risk_model(spark, folder)
+    return risk.feature_importance(model, spark)
+
+
+def risk_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.risk_by_department(scored_roster(spark, folder))
+
+
+def risk_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.risk_tier_distribution(scored_roster(spark, folder))
+
+
+def top_risk_employees(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.top_risk_employees(scored_roster(spark, folder))
+
+
+def formatted_top_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.formatted_top_risk(risk.top_risk_employees(scored_roster(spark, folder)))
+
+
+def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest extracted record per EmpID scored by the saved model and codes."""
+    _, _, model_dir = risk_model(spark, folder)
+    model = PipelineModel.load(f"{model_dir}/model")
+    codes = spark.read.parquet(f"{model_dir}/codes")
+    typed, _ = ingest.type_extract(extract(spark, folder))
+    latest = ingest.latest_records(typed)
+    scored = risk.with_tier(risk.score(model, risk.risk_features(latest, codes)))
+    return tables.Workspace(spark).publish(scored.select("EmpID", "RiskScore", "RiskLabel"),
+                                           "extract_risk_scores")
+
+
+# ---------------------------------------------------------------- pay scenarios
+
+def apply_raise(spark: SparkSession, folder: str) -> DataFrame:
+    return scen.apply_raise(cohorts.dashboard_view(roster(spark, folder)))
+
+
+def _rescored(spark: SparkSession, folder: str, pct: float = 10.0, dept: str | None = None) -> DataFrame:
+    model, codes, _ = risk_model(spark, folder)
+    feats = risk.risk_features(roster(spark, folder), codes, keep=_report_columns())
+    return scen.rescore_scenario(model, feats, pct, dept)
+
+
+def rescore_scenario(spark: SparkSession, folder: str) -> DataFrame:
+    return _rescored(spark, folder).select("EmpID", "Department", "in_target", "BaselineRisk",
+                                           "SimulatedRisk", "RiskDelta")
+
+
+def pay_scenario_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed scenario scored in one job; one result row each, written."""
+    model, codes, _ = risk_model(spark, folder)
+    feats = risk.risk_features(roster(spark, folder), codes, keep=("EmploymentStatus", "Department"))
+    result = scen.score_scenarios(model, feats, scenarios(spark, folder))
+    return tables.Workspace(spark).publish(result, "pay_scenario_results")
+
+
+def scenario_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return scen.scenario_histogram(_rescored(spark, folder))
+
+
+def scenario_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return scen.scenario_by_department(_rescored(spark, folder))
+
+
+def scenario_top_improved(spark: SparkSession, folder: str) -> DataFrame:
+    rescored = _rescored(spark, folder).withColumn("Salary", F.col("SalaryAmount"))
+    return scen.scenario_top_improved(rescored)
