@@ -19,6 +19,7 @@ from staffline.plans import ingest, marts, metrics, quality, reports, risk, scen
 from staffline.schema import ROSTER_COLUMNS
 from staffline.session import shared_dir
 from staffline.sources import csv_io, tables
+from staffline.streaming import extract_stream
 
 ROSTER = "employee_roster"
 EXTRACT = "employee_extract"
@@ -495,3 +496,30 @@ def scenario_by_department(spark: SparkSession, folder: str) -> DataFrame:
 def scenario_top_improved(spark: SparkSession, folder: str) -> DataFrame:
     rescored = _rescored(spark, folder).withColumn("Salary", F.col("SalaryAmount"))
     return scen.scenario_top_improved(rescored)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_paths(spark: SparkSession, name: str) -> extract_stream.StreamPaths:
+    ws = tables.Workspace(spark)
+    run = ws.new_version()
+    return extract_stream.StreamPaths(checkpoint=ws.path("streams", name, run, "checkpoint"),
+                                      output=ws.path("streams", name, run, "output"))
+
+
+def extract_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream every landed extract file through typing until none is left,
+    and return the canonical rows appended."""
+    paths = _stream_paths(spark, "extract_ingest")
+    stream = extract_stream.read_landed_extract(spark, folder)
+    extract_stream.start_extract_ingest(stream, paths).awaitTermination()
+    return extract_stream.read_typed(spark, paths)
+
+
+def streaming_roster_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream every landed extract file into the roster and return the merged roster."""
+    paths = _stream_paths(spark, "roster_upsert")
+    stream = extract_stream.read_landed_extract(spark, folder)
+    extract_stream.start_roster_upsert(stream, paths).awaitTermination()
+    merged = extract_stream.merged_roster(spark, roster(spark, folder), paths)
+    return tables.Workspace(spark).publish(merged, "employee_roster_streamed")

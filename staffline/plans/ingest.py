@@ -83,11 +83,13 @@ def manager_id_lookup(typed: DataFrame) -> DataFrame:
             .select("ManagerName", "_imputed_id"))
 
 
-def impute_manager_ids(typed: DataFrame, value: int | None = None) -> DataFrame:
+def impute_manager_ids(typed: DataFrame, value: int | None = None,
+                       lookup_source: DataFrame | None = None) -> DataFrame:
     """Fill NULL ManagerIDs.
 
     With ``value`` every NULL becomes that id. Otherwise a NULL is filled
-    when the line's exact ManagerName has exactly one known id elsewhere.
+    when the line's exact ManagerName has exactly one known id elsewhere,
+    among the rows of ``lookup_source`` (default: ``typed`` itself).
     Only the lines missing an id meet the lookup; the rest pass through
     untouched, so the lookup join never sees the bulk of the table.
     """
@@ -97,7 +99,8 @@ def impute_manager_ids(typed: DataFrame, value: int | None = None) -> DataFrame:
     missing = F.col("ManagerID").isNull() & F.col("ManagerName").isNotNull()
     complete = typed.where(~missing)
     repaired = (typed.where(missing)
-                .join(manager_id_lookup(typed), on="ManagerName", how="left")
+                .join(manager_id_lookup(typed if lookup_source is None else lookup_source),
+                      on="ManagerName", how="left")
                 .withColumn("ManagerID", F.col("_imputed_id"))
                 .select(*columns))
     return complete.unionByName(repaired)
