@@ -15,7 +15,8 @@ from staffline.operators import cohort as cohorts
 from pyspark.ml import PipelineModel
 
 from staffline.functions import dates as date_fns
-from staffline.plans import ingest, marts, metrics, quality, reports, risk, scenarios as scen, staging, stats
+from staffline.plans import (ingest, marts, metrics, quality, refresh, reports, risk,
+                             scenarios as scen, staging, stats)
 from staffline.schema import ROSTER_COLUMNS
 from staffline.session import shared_dir
 from staffline.sources import csv_io, tables
@@ -523,3 +524,28 @@ def streaming_roster_upsert(spark: SparkSession, folder: str) -> DataFrame:
     extract_stream.start_roster_upsert(stream, paths).awaitTermination()
     merged = extract_stream.merged_roster(spark, roster(spark, folder), paths)
     return tables.Workspace(spark).publish(merged, "employee_roster_streamed")
+
+
+# ---------------------------------------------------------------- refresh runs
+
+def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish staging and both marts; one row count per published relation."""
+    return refresh.refresh_marts(tables.Workspace(spark), roster(spark, folder))
+
+
+def workforce_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly run over the landed extract, the roster and the manifest."""
+    shared_dir(spark)
+    return refresh.workforce_refresh(tables.Workspace(spark), extract(spark, folder),
+                                     roster(spark, folder), manifest(spark, folder))
+
+
+def cohort_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dashboard table for each saved cohort, written; returns the index."""
+    shared_dir(spark)
+    return refresh.refresh_dashboard(tables.Workspace(spark), roster(spark, folder))
+
+
+def eda_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All exploratory statistics in one run, written; returns the index."""
+    return refresh.eda_report(tables.Workspace(spark), roster(spark, folder))
