@@ -18,7 +18,7 @@ from staffline.functions import dates as date_fns
 from staffline.plans import (ingest, marts, metrics, quality, refresh, reports, risk,
                              scenarios as scen, staging, stats)
 from staffline.schema import ROSTER_COLUMNS
-from staffline.session import shared_dir
+from staffline.session import apply_job_settings, shared_dir
 from staffline.sources import csv_io, tables
 from staffline.streaming import extract_stream
 
@@ -33,6 +33,7 @@ def roster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract(spark: SparkSession, folder: str) -> DataFrame:
+    apply_job_settings(spark)
     return tables.read_extract(spark, tables.table_path(folder, EXTRACT))
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staffline.functions import dates, numbers, text
 from staffline.schema import (EXTRACT_KEY, EXTRACT_PAYLOAD_COLUMNS, EXTRACT_SCHEMA,
                               ROSTER_COLUMNS, ROSTER_TYPES, TYPED_EXTRACT_COLUMNS)
-from pyspark.sql import types as T
 
 # Columns whose text must parse, with the parser for each.
 _INT_TYPES = {T.IntegerType: "int", T.LongType: "bigint"}
@@ -45,27 +45,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed canonical columns plus ``bad_columns``, the sorted names of the
     columns whose non-blank text failed to parse (empty when the line is clean).
 
-    One projection: every parse is a built-in expression, so typing stays in
-    generated code with no Python in the loop.
+    Three projections of built-in expressions, so typing stays in generated
+    code with no Python in the loop: blank text becomes NULL first, each
+    column is parsed from that once, and the failure list compares the two.
+    Keeping the stages apart keeps every expression small, because a stage
+    refers to the previous one's columns instead of repeating its work.
     """
-    values = {name: text.blank_to_null(F.col(name)) for name in EXTRACT_PAYLOAD_COLUMNS}
-    typed: dict[str, Column] = {}
-    failures = []
+    meta = ["source_file", "line_number", "extracted_at"]
+    cleaned = lines.select(*meta, *[text.blank_to_null(F.col(n)).alias(n) for n in EXTRACT_PAYLOAD_COLUMNS])
+    parsed_cols = []
+    checked = []
     for name in ROSTER_COLUMNS:
-        raw = values[name]
         parse = _parser(name)
         if name == "Employee_Name":
-            typed[name] = text.flip_name(raw)
+            parsed_cols.append(text.flip_name(name).alias(name))
         elif parse is None:
-            typed[name] = raw
+            parsed_cols.append(F.col(name))
         else:
-            parsed = parse(raw)
-            typed[name] = parsed
-            failures.append(F.when(raw.isNotNull() & parsed.isNull(), F.lit(name)))
+            parsed_cols.append(parse(F.col(name)).alias(f"_p_{name}"))
+            checked.append(name)
+    parsed = cleaned.select(*meta, *parsed_cols, *[F.col(n).alias(f"_raw_{n}") for n in checked])
+    failures = [F.when(F.col(f"_raw_{n}").isNotNull() & F.col(f"_p_{n}").isNull(), F.lit(n))
+                for n in checked]
     bad = F.array_sort(F.filter(F.array(*failures), lambda x: x.isNotNull()))
-    return lines.select(
-        *[F.col(c) for c in ("source_file", "line_number", "extracted_at")],
-        *[typed[n].alias(n) for n in ROSTER_COLUMNS],
+    return parsed.select(
+        *meta,
+        *[F.col(f"_p_{n}").alias(n) if n in checked else F.col(n) for n in ROSTER_COLUMNS],
         bad.alias("bad_columns"))
 
 

@@ -16,8 +16,23 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Typing the extract builds wide projections of CASE and regex
+    # expressions; inferring constraints over all their aliases makes
+    # planning time explode (seconds per plan growing to minutes), while
+    # the filters it would infer are ones these jobs already state.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
+# Runtime SQL settings the jobs need even in a session built elsewhere.
+JOB_SQL_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+
+
+def apply_job_settings(spark: SparkSession) -> None:
+    """Apply the runtime SQL settings the jobs rely on to ``spark``."""
+    for key, value in JOB_SQL_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
 
 def build_session(master: str | None = None, app_name: str = "staffline",
                   shuffle_partitions: int | None = None,
