@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 # Default as-of date for tenure and checks.
 DEFAULT_AS_OF = dt.date(2019, 7, 1)
 
-# Accepted date layouts, tried in this order.
-_US_LONG = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"     # M/d/yyyy
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})$"             # yyyy-MM-dd
-_US_SHORT = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"    # M/d/yy
 # Two-digit years from this value up are read as 19xx, lower ones as 20xx.
 TWO_DIGIT_PIVOT = 70
 
@@ -27,34 +23,23 @@ def as_date(value) -> Column:
     return F.lit(value)
 
 
-def _iso_text(year: Column, month: Column, day: Column) -> Column:
-    return F.concat_ws("-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"),
-                       F.lpad(day, 2, "0"))
-
-
 def parse_flexible_date(col: Column | str) -> Column:
     """Text in M/d/yyyy, yyyy-MM-dd or M/d/yy to a date.
 
-    Two-digit years at or above the pivot are 19xx, below it 20xx. Text that
-    fits none of the layouts, or names no real calendar day (``2/30/2011``),
-    gives NULL; ``is_valid_date_text`` tells the two cases apart.
+    The layout is chosen from the text itself (a dash means ISO; otherwise
+    the length of the last slash-separated piece tells four-digit from
+    two-digit years), so each value is parsed once by Spark's strict date
+    parser. Two-digit years at or above the pivot are 19xx, below it 20xx.
+    Text that fits no layout, or names no real calendar day
+    (``2/30/2011``), gives NULL.
     """
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
-    long_text = _iso_text(F.regexp_extract(c, _US_LONG, 3),
-                          F.regexp_extract(c, _US_LONG, 1),
-                          F.regexp_extract(c, _US_LONG, 2))
-    iso_text = _iso_text(F.regexp_extract(c, _ISO, 1),
-                         F.regexp_extract(c, _ISO, 2),
-                         F.regexp_extract(c, _ISO, 3))
-    yy = F.regexp_extract(c, _US_SHORT, 3)
-    century = F.when(yy.cast("int") >= TWO_DIGIT_PIVOT, F.lit("19")).otherwise(F.lit("20"))
-    short_text = _iso_text(F.concat(century, yy),
-                           F.regexp_extract(c, _US_SHORT, 1),
-                           F.regexp_extract(c, _US_SHORT, 2))
-    text = (F.when(c.rlike(_US_LONG), long_text)
-            .when(c.rlike(_ISO), iso_text)
-            .when(c.rlike(_US_SHORT), short_text))
-    return F.try_to_date(text, "yyyy-MM-dd")
+    t = F.trim(F.col(col) if isinstance(col, str) else col)
+    year_piece = F.length(F.substring_index(t, "/", -1))
+    short = F.try_to_date(t, "M/d/yy")
+    pivoted = F.when(F.year(short) >= 2000 + TWO_DIGIT_PIVOT, F.add_months(short, -1200)).otherwise(short)
+    return (F.when(t.contains("-"), F.try_to_date(t, "yyyy-MM-dd"))
+            .when(t.contains("/") & (year_piece == 4), F.try_to_date(t, "M/d/yyyy"))
+            .when(t.contains("/") & (year_piece == 2), pivoted))
 
 
 def move_future_back(date_col: Column, as_of=DEFAULT_AS_OF) -> Column:

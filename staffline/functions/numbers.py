@@ -23,8 +23,11 @@ def parse_integer(col: Column | str, type_name: str = "bigint") -> Column:
     Text of any other shape, or out of range for ``type_name``, gives NULL.
     """
     c = F.trim(_c(col))
+    # Plain digits cast directly; only text with a decimal point needs the
+    # pattern check before its zero fraction is dropped.
     whole = F.regexp_replace(c, r"\.0+$", "")
-    return F.when(c.rlike(_INTEGER_TEXT), whole.try_cast(type_name))
+    return (F.when(~c.contains("."), c.try_cast(type_name))
+            .when(c.rlike(_INTEGER_TEXT), whole.try_cast(type_name)))
 
 
 def parse_money(col: Column | str, precision: int = 10, scale: int = 2) -> Column:

@@ -289,7 +289,7 @@ def extract_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def roster_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The roster with every re-sent or new employee replaced by their latest
     extracted record, written as the new version of the roster table."""
-    typed, _ = ingest.type_extract(extract(spark, folder))
+    typed, _ = typed_and_quarantined(spark, folder)
     merged = ingest.upsert_roster(roster(spark, folder), typed)
     return tables.Workspace(spark).publish(merged, "employee_roster")
 
@@ -312,7 +312,7 @@ def duplicate_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def canonical_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical rows written as a header CSV folder and read back as text."""
-    typed, _ = ingest.type_extract(extract(spark, folder))
+    typed, _ = typed_and_quarantined(spark, folder)
     target = tables.Workspace(spark).path("exports", "employees_csv", tables.Workspace(spark).new_version())
     csv_io.write_csv(typed.select(*ROSTER_COLUMNS), target)
     return csv_io.read_csv_text(spark, target, ROSTER_COLUMNS)
@@ -455,7 +455,7 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     _, _, model_dir = risk_model(spark, folder)
     model = PipelineModel.load(f"{model_dir}/model")
     codes = spark.read.parquet(f"{model_dir}/codes")
-    typed, _ = ingest.type_extract(extract(spark, folder))
+    typed, _ = typed_and_quarantined(spark, folder)
     latest = ingest.latest_records(typed)
     scored = risk.with_tier(risk.score(model, risk.risk_features(latest, codes)))
     return tables.Workspace(spark).publish(scored.select("EmpID", "RiskScore", "RiskLabel"),
