@@ -93,39 +93,36 @@ def read_typed(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def start_roster_upsert(stream: DataFrame, paths: StreamPaths,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep, per EmpID, the latest clean extracted record as lines stream in.
-
-    A streaming aggregation holds one candidate per EmpID in the state
-    store: the maximum of (extracted_at, source_file, line_number, record),
-    so a late re-send with an older extraction time never wins. In update
-    mode each batch emits the EmpIDs it touched with their current best
-    record, written under the batch id; the clean typed lines are logged
-    beside them for manager-id repair at merge time.
+    """Record, batch by batch, the best extracted record per EmpID.
+
+    Each micro-batch is de-duplicated on (source_file, line_number) (a
+    shuffle that also spreads the typing over every core), typed once and
+    held while two outputs are written under the batch id: its clean typed
+    lines, kept for manager-id repair, and per EmpID the maximum of
+    (extracted_at, source_file, line_number, record). Because the merge
+    takes the maximum again over all batches, the order in which batches
+    arrive, late re-sends, repeated lines across batches and replayed
+    batches all leave the merged roster unchanged.
     """
-    # The maximum is unchanged by repeated lines, so no de-duplication state is kept.
-    parsed = ingest.parse_lines(stream)
-    clean = parsed.where((F.size("bad_columns") == 0) & F.col("EmpID").isNotNull())
     payload = [c for c in ROSTER_COLUMNS if c != "EmpID"]
-    best = (clean.groupBy("EmpID")
-            .agg(F.max(F.struct("extracted_at", "source_file", "line_number", *payload)).alias("r")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("EmpID", *[F.col("r")[c].alias(c)
-                                             for c in ["extracted_at", "source_file", "line_number",
-                                                       *payload]]),
-                     paths.changes, batch_id)
-
-    log_writer = (parsed.where(F.size("bad_columns") == 0).select(*TYPED_EXTRACT_COLUMNS)
-                  .writeStream.foreachBatch(lambda b, i: _write_batch(b, paths.typed, i))
-                  .option("checkpointLocation", f"{paths.checkpoint}/typed_log"))
-    state_writer = (best.writeStream.foreachBatch(write).outputMode("update")
-                    .option("checkpointLocation", f"{paths.checkpoint}/roster_upsert"))
-    if available_now:
-        # Drain the line log first, then the state, each to the end of the landed files.
-        log_writer.trigger(availableNow=True).start().awaitTermination()
-        return state_writer.trigger(availableNow=True).start()
-    log_writer.start()
-    return state_writer.start()
+        parsed = ingest.parse_lines(batch.dropDuplicates(EXTRACT_KEY))
+        clean = parsed.where(F.size("bad_columns") == 0).select(*TYPED_EXTRACT_COLUMNS).persist()
+        try:
+            _write_batch(clean, paths.typed, batch_id)
+            best = (clean.where(F.col("EmpID").isNotNull()).groupBy("EmpID")
+                    .agg(F.max(F.struct("extracted_at", "source_file", "line_number", *payload)).alias("r")))
+            _write_batch(best.select("EmpID", *[F.col("r")[c].alias(c) for c in
+                                                ["extracted_at", "source_file", "line_number", *payload]]),
+                         paths.changes, batch_id)
+        finally:
+            clean.unpersist()
+
+    writer = (stream.writeStream.foreachBatch(write)
+              .option("checkpointLocation", f"{paths.checkpoint}/roster_upsert"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def merged_roster(spark: SparkSession, base: DataFrame, paths: StreamPaths) -> DataFrame:
