@@ -92,23 +92,25 @@ DEFAULT_COHORTS = (
 
 def refresh_dashboard(ws: Workspace, roster: DataFrame,
                       saved: Sequence[cohorts.Cohort] = DEFAULT_COHORTS,
-                      tables: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
-    """Write every dashboard table for every saved cohort and return an index
+                      tables: dict[str, Callable[..., DataFrame]] | None = None) -> DataFrame:
+    """Write every dashboard table for all saved cohorts and return an index
     of (cohort, table_name, row_count).
 
-    The dashboard view is computed once and checkpointed to the shared
-    folder; each cohort's tables are small aggregates read from it.
+    Each row of the dashboard view is tagged once with every cohort it
+    belongs to, so each dashboard table is one aggregation over the tagged
+    rows grouped by cohort: one job per table, whatever the number of
+    cohorts. The tagged view is checkpointed to the shared folder first.
     """
     tables = tables or metrics.DASHBOARD_TABLES
-    view = cohorts.dashboard_view(roster).checkpoint()
+    view = cohorts.dashboard_view(roster)
+    tags = F.array(*[F.when(c.predicate(), F.lit(c.name)) for c in saved])
+    tagged = (view.withColumn("cohort", F.explode(F.filter(tags, lambda x: x.isNotNull())))
+              .checkpoint())
     index = []
-    for cohort in saved:
-        rows = cohorts.select_cohort(view, cohort)
-        for name, build in tables.items():
-            stored = ws.publish(build(rows), f"dashboard_{cohort.name}_{name}", view=f"dashboard_{cohort.name}_{name}")
-            index.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
-                         .select(F.lit(cohort.name).alias("cohort"), F.lit(name).alias("table_name"),
-                                 "row_count"))
+    for name, build in tables.items():
+        stored = ws.publish(build(tagged, by=("cohort",)), f"dashboard_{name}")
+        index.append(stored.groupBy("cohort").agg(F.count(F.lit(1)).alias("row_count"))
+                     .select("cohort", F.lit(name).alias("table_name"), "row_count"))
     out = index[0]
     for part in index[1:]:
         out = out.unionByName(part)
