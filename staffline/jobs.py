@@ -183,6 +183,11 @@ def department_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.department_share(roster(spark, folder))
 
 
+def attrition_by_manager(spark: SparkSession, folder: str) -> DataFrame:
+    """Attrition and preventable exits per manager, most preventable exits first."""
+    return reports.attrition_by_manager(staged_employees(spark, folder))
+
+
 # ---------------------------------------------------------------- dashboard
 
 def dashboard(spark: SparkSession, folder: str, cohort: cohorts.Cohort | None = None) -> DataFrame:

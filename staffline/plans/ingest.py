@@ -3,12 +3,12 @@ merging into the roster, reconciliation and inspection."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffline.functions import dates, numbers, text
-from staffline.schema import (EXTRACT_KEY, EXTRACT_PAYLOAD_COLUMNS, EXTRACT_SCHEMA,
+from staffline.schema import (EXTRACT_KEY, EXTRACT_PAYLOAD_COLUMNS,
                               ROSTER_COLUMNS, ROSTER_TYPES, TYPED_EXTRACT_COLUMNS)
 
 # Columns whose text must parse, with the parser for each.
@@ -30,9 +30,6 @@ def _parser(name: str):
     return None
 
 
-TYPED_COLUMNS = [n for n in ROSTER_COLUMNS if _parser(n) is not None]
-
-
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per (source_file, line_number); repeated deliveries collapse.
 
@@ -163,7 +160,6 @@ def load_reconciliation(manifest: DataFrame, raw: DataFrame) -> DataFrame:
         F.sum("_copies").cast("bigint").alias("landed_rows"),
         F.count("line_number").alias("distinct_lines"))
     joined = manifest.select("source_file", "expected_rows").join(landed, "source_file", "full_outer")
-    diff = F.col("distinct_lines") - F.col("expected_rows")
     return joined.select(
         "source_file",
         F.col("expected_rows").cast("bigint"),
@@ -203,7 +199,3 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
     return (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select("source_file", "line_number", "copies"))
-
-
-def raw_extract_columns() -> list[str]:
-    return [f.name for f in EXTRACT_SCHEMA.fields]

@@ -253,3 +253,29 @@ def department_share(roster: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("headcount"))
             .select("department", "headcount", numbers.pct(F.col("headcount"), total)
                     .alias("pct_of_workforce")))
+
+
+def attrition_by_manager(staged: DataFrame) -> DataFrame:
+    """Headcount, leavers and preventable exits per manager, with the
+    manager's own name from the roster (one hop up the reporting line).
+
+    Rows are aggregated per manager id first, so a manager with a large
+    share of all rows is a single row by the time the names are joined;
+    the name side is reduced to one row per EmpID the same way.
+    """
+    per_manager = (staged.where(F.col("manager_emp_id").isNotNull())
+                   .groupBy(F.col("manager_emp_id").alias("ManagerID"))
+                   .agg(F.count(F.lit(1)).alias("headcount"),
+                        F.sum("is_terminated").cast("bigint").alias("terminations"),
+                        F.count_if(F.col("termination_category") == labels.PREVENTABLE_LABEL)
+                        .alias("preventable_exits")))
+    names = (staged.groupBy(F.col("EmpID").alias("ManagerID"))
+             .agg(F.min("employee_name").alias("manager_name")))
+    return (per_manager.join(names, "ManagerID", "left")
+            .select("ManagerID", "manager_name", "headcount", "terminations",
+                    numbers.pct_half_up(F.col("terminations"), F.col("headcount"), 1)
+                    .alias("attrition_rate_pct"),
+                    "preventable_exits",
+                    numbers.pct_half_up(F.col("preventable_exits"), F.col("headcount"), 1)
+                    .alias("preventable_rate_pct"))
+            .orderBy(F.col("preventable_exits").desc(), F.col("ManagerID")))
