@@ -19,10 +19,12 @@ def dollars(col: Column | str) -> Column:
 
 
 def one_decimal(col: Column | str) -> Column:
-    """Exactly one decimal place, no separators: '3.0'."""
-    return F.format_string("%.1f", _c(col))
+    """Exactly one decimal place, no separators: '3.0'; NULL stays NULL."""
+    c = _c(col)
+    return F.when(c.isNotNull(), F.format_string("%.1f", c))
 
 
 def percent_text(col: Column | str) -> Column:
-    """One decimal and a percent sign: '34.2%'."""
-    return F.format_string("%.1f%%", _c(col))
+    """One decimal and a percent sign: '34.2%'; NULL stays NULL."""
+    c = _c(col)
+    return F.when(c.isNotNull(), F.format_string("%.1f%%", c))

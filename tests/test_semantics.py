@@ -160,3 +160,6 @@ def test_formats(spark):
     df = spark.createDataFrame([(Decimal("62505.50"), 3.0, 34.2)], "s decimal(10,2), t double, r double")
     row = one(df.select(formatting.dollars("s"), formatting.one_decimal("t"), formatting.percent_text("r")))
     assert tuple(row) == ("$62,506", "3.0", "34.2%")
+    empty = spark.createDataFrame([(None, None, None)], "s decimal(10,2), t double, r double")
+    row = one(empty.select(formatting.dollars("s"), formatting.one_decimal("t"), formatting.percent_text("r")))
+    assert tuple(row) == (None, None, None)
