@@ -19,6 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from staffline.functions import dates, formatting, labels
 from staffline.operators import cohort as cohorts
@@ -143,9 +144,34 @@ def risk_features(roster: DataFrame, codes: DataFrame | None = None,
                       label.alias(LABEL), *keep)
 
 
+def training_layout(features: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster's cores, in a fixed order.
+
+    Boosting runs a few small jobs per round over the same rows, so an
+    input read as one or two partitions leaves most cores idle. Rows are
+    hash-partitioned on their content and sorted within each partition:
+    the layout, and with it the seeded row sampling, is the same on every
+    run. Inputs that already have enough partitions are left as they are.
+    """
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    if features.rdd.getNumPartitions() >= cores:
+        return features
+    order = ["EmpID", *FEATURES, LABEL]
+    return (features.repartition(cores, F.xxhash64(*[F.col(c) for c in order]))
+            .sortWithinPartitions(*order))
+
+
 def train(features: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
-    """Fit the assembler and boosted trees on every feature row."""
-    return settings.estimator().fit(features)
+    """Fit the assembler and boosted trees on every feature row.
+
+    The training rows are laid out over the cores and kept in memory (with
+    disk as overflow) for the many passes boosting makes over them.
+    """
+    data = training_layout(features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return settings.estimator().fit(data)
+    finally:
+        data.unpersist()
 
 
 def probability_of_leaving(scored: DataFrame) -> Column:
