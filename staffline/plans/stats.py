@@ -24,9 +24,10 @@ def describe_columns(df: DataFrame) -> DataFrame:
     and date column (dates as days since 1970-01-01, without deviation), and
     distinct count and most frequent value of every text column.
 
-    Columns are unpivoted to (column, value) and reduced to distinct values
-    with counts before any statistic is taken, so each column's exact
-    quartiles hold its distinct values rather than its rows.
+    Columns are unpivoted to (column, value). Sums, extremes and text
+    frequencies come from distinct values with counts; exact quartiles come
+    from ``exact_quantiles``, whose memory is bounded by its sketch size, so
+    an all-distinct column such as an id never lands whole in one task.
     """
     fields = df.schema.fields
     measured = [f for f in fields if _kind(f.dataType) != "text"]
@@ -41,27 +42,27 @@ def describe_columns(df: DataFrame) -> DataFrame:
         long = df.select(F.explode(F.array(*[
             F.struct(F.lit(f.name).alias("column_name"), F.lit(_kind(f.dataType)).alias("kind"),
                      as_number(f).alias("x")) for f in measured])).alias("p")).select("p.*")
-        counted = (long.where(F.col("x").isNotNull())
-                   .groupBy("column_name", "kind", "x").agg(F.count(F.lit(1)).alias("w")))
+        values = long.where(F.col("x").isNotNull())
+        counted = values.groupBy("column_name", "kind", "x").agg(F.count(F.lit(1)).alias("w"))
         wx = F.col("w") * F.col("x")
         agg = counted.groupBy("column_name", "kind").agg(
             F.sum("w").alias("count"),
             F.sum(wx).alias("_sx"),
-            F.min("x").alias("min"), F.max("x").alias("max"),
-            F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("w")).alias("_q"))
+            F.min("x").alias("min"), F.max("x").alias("max"))
+        quartiles = distributions.exact_quantiles(values, "column_name", "x", [0.25, 0.5, 0.75]) \
+            .select("column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
         # The deviation comes from a second, centred pass over the distinct
         # values, which avoids the cancellation of a one-pass sum of squares.
         centred = (counted.join(agg.select("column_name", (F.col("_sx") / F.col("count")).alias("_m")),
                                 "column_name")
                    .groupBy("column_name")
                    .agg(F.sum(F.col("w") * F.pow(F.col("x") - F.col("_m"), 2)).alias("_ss")))
-        num = agg.join(centred, "column_name").select(
+        num = agg.join(centred, "column_name").join(quartiles, "column_name").select(
             "column_name", "kind", F.col("count").cast("bigint").alias("count"),
             (F.col("_sx") / F.col("count")).alias("mean"),
             F.when((F.col("kind") == "number") & (F.col("count") >= 2),
                    F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
-            "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-            F.col("_q")[2].alias("q3"), "max",
+            "min", "q1", "median", "q3", "max",
             F.lit(None).cast("bigint").alias("distinct_count"),
             F.lit(None).cast("string").alias("top"),
             F.lit(None).cast("bigint").alias("top_freq"))
