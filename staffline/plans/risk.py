@@ -161,13 +161,16 @@ def training_layout(features: DataFrame) -> DataFrame:
             .sortWithinPartitions(*order))
 
 
-def train(features: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
+def train(features: DataFrame, settings: ModelSettings = ModelSettings(),
+          spread: bool = True) -> PipelineModel:
     """Fit the assembler and boosted trees on every feature row.
 
-    The training rows are laid out over the cores and kept in memory (with
-    disk as overflow) for the many passes boosting makes over them.
+    The training rows are kept in memory (with disk as overflow) for the
+    many passes boosting makes over them, and with ``spread`` laid out over
+    the cores first; callers that run several fits side by side leave the
+    cores to the other fits instead.
     """
-    data = training_layout(features).persist(StorageLevel.MEMORY_AND_DISK)
+    data = (training_layout(features) if spread else features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return settings.estimator().fit(data)
     finally:
@@ -226,7 +229,7 @@ def cross_validated_auc(features: DataFrame, settings: ModelSettings = ModelSett
     assigned = stratified_folds(features, folds, settings.seed).checkpoint()
 
     def one(k: int) -> float:
-        model = train(assigned.where(F.col("fold") != k), settings)
+        model = train(assigned.where(F.col("fold") != k), settings, spread=False)
         held = score(model, assigned.where(F.col("fold") == k), "_p")
         return roc_auc(held, "_p")
 
