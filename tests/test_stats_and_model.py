@@ -150,3 +150,31 @@ def test_exact_quantiles_match_brute_force(spark, accuracy):
         assert got[g]["n"] == len(values)
         expected = np.quantile(values, probs)
         assert [got[g][f"q{i}"] for i in range(len(probs))] == pytest.approx(list(expected), rel=1e-12, abs=1e-9)
+
+
+def test_high_risk_counts_sixty(spark):
+    scored = spark.createDataFrame(
+        [(1, "Active", "A", s) for s in (0.0, 0.1, 30.0, 60.0, 100.0)] + [(2, "Voluntarily Terminated", "A", 90.0)],
+        "EmpID long, EmploymentStatus string, Department string, RiskScore double")
+    scored = risk.with_tier(scored)
+    s = risk.risk_summary(scored).first()
+    assert (s["active_count"], s["high_risk_count"]) == (5, 2)
+    tiers = {r["tier"]: r["employees"] for r in risk.risk_tier_distribution(scored).collect()}
+    assert tiers == {"Low": 2, "Medium": 1, "High": 1}      # 0 has no tier; 60 is Medium
+
+
+def test_zero_raise_and_unknown_department(spark, sf_small):
+    roster = jobs.roster(spark, sf_small)
+    feats = risk.risk_features(roster, keep=("EmploymentStatus", "Department"))
+    model = risk.train(feats, SMALL)
+    # Made-up scenarios: no raise for everyone, and a raise for a department nobody works in.
+    plans = spark.createDataFrame([(1, None, 0.0, "none"), (2, "Research Lab", 10.0, "nobody")],
+                                  "scenario_id long, department string, raise_pct double, scenario_name string")
+    got = {r["scenario_id"]: r for r in scenarios.score_scenarios(model, feats, plans).collect()}
+    zero = got[1]
+    assert zero["target_headcount"] == feats.where(F.col("EmploymentStatus") == "Active").count()
+    assert zero["risk_reduction"] == 0 and zero["avoided_exits"] == 0
+    assert zero["raise_cost"] == 0 and zero["replacement_savings"] == 0 and zero["net_value"] == 0
+    nobody = got[2]
+    assert nobody["target_headcount"] == 0 and nobody["raise_cost"] == 0 and nobody["replacement_savings"] == 0
+    assert nobody["avg_risk_before"] is None
