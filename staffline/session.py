@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution (runtime
@@ -52,28 +49,38 @@ def build_session(master: str | None = None, app_name: str = "staffline",
     return spark
 
 
+def _warehouse(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The folder all executors can reach, taken from ``spark.checkpoint.dir``.
+    """The checkpoint folder, from ``spark.checkpoint.dir``.
 
-    A cluster names this folder in its configuration. Only when it is unset
-    (a laptop or a test) is a private folder created and set, so that
-    ``checkpoint()`` and the job's written tables still have a home.
+    A cluster names this folder in its configuration and it is used as
+    given. Only when it is unset (a laptop or a test) is one set: a folder
+    under Spark's warehouse directory, never a machine-local temporary one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="staffline-")
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or f"{_warehouse(spark)}/staffline-checkpoints"
     sc.setCheckpointDir(configured)
-    current = sc.getCheckpointDir() or configured
-    return current.rstrip("/")
+    return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
 def workspace_root(spark: SparkSession) -> str:
-    """Where published tables, models and stream checkpoints are written."""
+    """Where published tables, saved models and stream checkpoints live.
+
+    ``spark.staffline.workspace`` if set; else a folder beside the configured
+    checkpoint folder; else one under Spark's warehouse directory. The root
+    is the same for every session on the same settings, so a model saved by
+    one run is found by the next.
+    """
     configured = spark.conf.get("spark.staffline.workspace", None)
     if configured:
         return configured.rstrip("/")
-    return os.path.join(shared_dir(spark), "staffline")
+    checkpoints = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if checkpoints:
+        return f"{checkpoints.rstrip('/')}/staffline"
+    return f"{_warehouse(spark)}/staffline"
