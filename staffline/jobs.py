@@ -183,6 +183,11 @@ def department_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.department_share(roster(spark, folder))
 
 
+def tenure_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each hire-year cohort still employed at 1, 2 and 5 years."""
+    return reports.tenure_cohort_retention(roster(spark, folder))
+
+
 def attrition_by_manager(spark: SparkSession, folder: str) -> DataFrame:
     """Attrition and preventable exits per manager, most preventable exits first."""
     return reports.attrition_by_manager(staged_employees(spark, folder))

@@ -279,3 +279,28 @@ def attrition_by_manager(staged: DataFrame) -> DataFrame:
                     numbers.pct_half_up(F.col("preventable_exits"), F.col("headcount"), 1)
                     .alias("preventable_rate_pct"))
             .orderBy(F.col("preventable_exits").desc(), F.col("ManagerID")))
+
+
+def tenure_cohort_retention(roster: DataFrame, as_of=dates.DEFAULT_AS_OF,
+                            years: tuple[int, ...] = (1, 2, 5)) -> DataFrame:
+    """Per hire year: hires, and for each horizon k the rows whose k-th
+    anniversary falls on or before ``as_of`` (eligible) and the share of
+    them not terminated on or before that anniversary.
+
+    One aggregation over the roster, grouped by hire year.
+    """
+    hire, term = F.col("DateofHire"), F.col("DateofTermination")
+    aggs = [F.count(F.lit(1)).alias("hires")]
+    outs = []
+    for k in years:
+        anniversary = F.add_months(hire, 12 * k)
+        eligible = anniversary <= dates.as_date(as_of)
+        retained = eligible & (term.isNull() | (term > anniversary))
+        aggs += [F.count_if(eligible).alias(f"eligible_{k}y"), F.count_if(retained).alias(f"_kept_{k}")]
+        outs += [F.col(f"eligible_{k}y"),
+                 numbers.pct(F.col(f"_kept_{k}"), F.col(f"eligible_{k}y")).alias(f"retained_{k}y_pct")]
+    return (roster.where(hire.isNotNull())
+            .groupBy(F.year(hire).alias("hire_year"))
+            .agg(*aggs)
+            .select("hire_year", "hires", *outs)
+            .orderBy("hire_year"))
