@@ -370,7 +370,7 @@ def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def _report_columns() -> tuple:
     """Dashboard-view columns carried next to the model features for reporting."""
-    return ("EmploymentStatus", "Department", "Employee_Name", "Position", "PerformanceScore",
+    return ("EmploymentStatus", "Department", "Employee_Name", "Position", "PerformanceScore", "ManagerID",
             F.col("Salary").alias("SalaryAmount"), F.col("Absences").alias("AbsenceDays"),
             date_fns.tenure_years("DateofHire", "DateofTermination").alias("TenureRaw"))
 
@@ -448,6 +448,11 @@ def risk_by_department(spark: SparkSession, folder: str) -> DataFrame:
     return risk.risk_by_department(scored_roster(spark, folder))
 
 
+def risk_by_manager(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean attrition risk of each manager's active reports."""
+    return risk.risk_by_manager(scored_roster(spark, folder))
+
+
 def risk_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return risk.risk_tier_distribution(scored_roster(spark, folder))
 

@@ -280,6 +280,18 @@ def risk_by_department(scored: DataFrame) -> DataFrame:
             .orderBy(F.col("avg_risk").desc(), "department"))
 
 
+def risk_by_manager(scored: DataFrame, high: float = labels.HIGH_RISK_THRESHOLD) -> DataFrame:
+    """Per manager id: active reports, their mean risk and how many are at
+    or above ``high``; highest mean risk first. One partial aggregation, so
+    a manager with a large share of all rows is one row per task."""
+    return (_active_scored(scored).where(F.col("ManagerID").isNotNull())
+            .groupBy(F.col("ManagerID").cast("bigint").alias("ManagerID"))
+            .agg(F.count(F.lit(1)).alias("active_reports"),
+                 F.avg("RiskScore").alias("avg_risk"),
+                 F.count_if(F.col("RiskScore") >= F.lit(high)).alias("high_risk_reports"))
+            .orderBy(F.col("avg_risk").desc(), "ManagerID"))
+
+
 def risk_tier_distribution(scored: DataFrame) -> DataFrame:
     """Actives per tier (Low, Medium, High), empty tiers with 0, and shares
     of the three counts; a score of 0 falls in no tier."""

@@ -178,3 +178,12 @@ def test_zero_raise_and_unknown_department(spark, sf_small):
     nobody = got[2]
     assert nobody["target_headcount"] == 0 and nobody["raise_cost"] == 0 and nobody["replacement_savings"] == 0
     assert nobody["avg_risk_before"] is None
+
+
+def test_risk_by_manager(spark):
+    scored = spark.createDataFrame(
+        [(1, "Active", 7, 10.0), (2, "Active", 7, 70.0), (3, "Active", 8, 60.0),
+         (4, "Voluntarily Terminated", 8, 99.0), (5, "Active", None, 50.0)],
+        "EmpID long, EmploymentStatus string, ManagerID long, RiskScore double")
+    got = [tuple(r) for r in risk.risk_by_manager(scored).collect()]
+    assert got == [(8, 1, 60.0, 1), (7, 2, 40.0, 1)]
