@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import exact_dedup, packing, toxicity
+from staffline.llm import exact_dedup, jaccard_join, packing, toxicity
 from staffline.sources.tables import table_path
 
 
@@ -37,3 +37,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(documents, model).select(
         "doc_id", toxicity.held_out().alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies: 3-word shingles, similarity 0.9."""
+    return jaccard_join.near_duplicates(table(spark, folder, "documents"),
+                                        similarity=jaccard_join.Similarity(width=3, percent=90))
