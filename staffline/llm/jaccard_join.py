@@ -205,7 +205,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select("id", "node", "block", F.least("block", "other").alias("first"),
                      F.greatest("block", "other").alias("second"), "component"))
     units = units.withColumn("unit", F.xxhash64("component", "first", "second"))
-    links = stored(rows.join(units, "id").repartition("unit").sortWithinPartitions("unit")
+    # A merge join at every size: the texts of all groups never fit a broadcast for long.
+    links = stored(rows.join(units.hint("merge"), "id").repartition("unit").sortWithinPartitions("unit")
                    .select("text", "node", "block", "first", "second", "unit")
                    .mapInArrow(_links(similarity), LINKS_SCHEMA), "links")
 
