@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import exact_dedup, jaccard_join, packing, toxicity
+from staffline.llm import decontamination, exact_dedup, hilbert, jaccard_join, packing, toxicity
 from staffline.sources.tables import table_path
 
 
@@ -43,3 +43,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies: 3-word shingles, similarity 0.9."""
     return jaccard_join.near_duplicates(table(spark, folder, "documents"),
                                         similarity=jaccard_join.Similarity(width=3, percent=90))
+
+
+def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of equal row counts, clustered by source,
+    language and length, with each text's size (bytes and a line end) and checksum."""
+    text = F.coalesce("text", F.lit(""))
+    rows = table(spark, folder, "documents").select(
+        "doc_id", "source", "lang", "n_chars", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = hilbert.hilbert_shards(rows, ["source", "lang", "n_chars"], 8, ["text_crc32", "doc_id"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "curve_index")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the passage found."""
+    return decontamination.contaminated_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
