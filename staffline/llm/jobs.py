@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import decontamination, exact_dedup, hilbert, jaccard_join, packing, toxicity
+from staffline.llm import (decontamination, exact_dedup, hilbert, jaccard_join, license_scan, ngram_scores,
+                           packing, token_rollup, toxicity, web_archive)
+from staffline.llm.common import scratch_path, stored
 from staffline.sources.tables import table_path
 
 
@@ -60,3 +62,37 @@ def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the passage found."""
     return decontamination.contaminated_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as WARC records in ZIP packages and read back."""
+    packages = web_archive.write_archives(table(spark, folder, "pages"))
+    return web_archive.read_archives(spark, packages).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, or line of one, that is a known licence text or notice."""
+    return license_scan.find_licenses(table(spark, folder, "documents"), license_scan.known_licenses(spark))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's mean log score under the word pairs of all other documents."""
+    return ngram_scores.backoff_scores(table(spark, folder, "documents"))
+
+
+def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Documents and tokens by source and language: all documents are loaded in one
+    batch, and a second one withdraws those labelled toxic."""
+    version = "word_bpe_49k"
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], f"{version}.json")
+    counted = stored(token_rollup.count_tokens(table(spark, folder, "documents"), path)
+                     .withColumn("tokenizer", F.lit(version)), "token-counts")
+    toxic = table(spark, folder, "labels").where("toxic = 1").select("doc_id").distinct()
+    none = F.lit(None).cast("long")
+    rollup = token_rollup.TokenRollup(spark, scratch_path(spark, "token-totals"))
+    rollup.commit("load", counted.select("*", none.alias("old_tokens"), F.col("tokens").alias("new_tokens")))
+    rollup.commit("withdrawn", counted.join(toxic, "doc_id", "left_semi")
+                  .select("*", F.col("tokens").alias("old_tokens"), none.alias("new_tokens")))
+    return rollup.totals()
