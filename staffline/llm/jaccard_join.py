@@ -30,10 +30,18 @@ LINKS_SCHEMA = "node long, root long, links long"
 
 @dataclass(frozen=True)
 class Similarity:
-    """Link when ``100 * intersection >= percent * union`` over ``width``-word shingles."""
+    """Link when ``100 * intersection >= percent * union`` over ``width``-word shingles.
+
+    Without ``matches``, every link is certain to be found. At lower similarities this
+    takes fragments of only two or three shingles, on which unrelated documents agree
+    too often. With ``matches``, large sets are cut into fewer fragments, so that the
+    least similar links agree on that many on average: a link is missed with a
+    probability of at most about exp(-matches), 0.0001 for 9.
+    """
 
     width: int = 5
     percent: int = 80
+    matches: int | None = None
 
     def needed(self, total: int) -> int:
         """The least overlap of two linked sets whose sizes add up to ``total``."""
@@ -60,6 +68,10 @@ def _fragments(step: int, similarity: Similarity) -> tuple[int, int]:
     empty ones a set may have before those count as agreement too."""
     low, high = SIZE_RATIO ** step, math.ceil(SIZE_RATIO ** (step + 1))
     differences = max(t - 2 * similarity.needed(t) for t in range(max(2, 2 * high - 40), 2 * high + 1))
+    if similarity.matches:
+        for count in range(1, differences + 1):
+            if count * math.exp(-differences / count) >= similarity.matches:
+                return count, count
     best = (2.0, 0)
     for spare in range(64):
         count = differences + 1 + spare

@@ -60,6 +60,18 @@ def test_similar_sets_share_a_fragment(similarity):
             assert np.intersect1d(fragment_keys(one, similarity), fragment_keys(two, similarity)).size
 
 
+def test_fewer_fragments_still_find_nearly_all_links():
+    draw, similarity = np.random.default_rng(2), Similarity(5, 80, matches=9)
+    missed = 0
+    for _ in range(3000):
+        size = int(draw.integers(20, 900))
+        pool = draw.integers(0, 2 ** 64, 2 * size, dtype=np.uint64)
+        spare = size - similarity.needed(2 * size)
+        one, two = np.unique(pool[:size]), np.unique(pool[spare:size + spare])
+        missed += not np.intersect1d(fragment_keys(one, similarity), fragment_keys(two, similarity)).size
+    assert missed <= 3
+
+
 def test_overlaps_sum_over_fragments():
     draw = random.Random(4)
     sets = [np.unique(np.array(draw.sample(range(300), 80), np.uint64)) for _ in range(12)]
