@@ -76,15 +76,27 @@ def rate_per_day(salary: Column, workdays: int = 260) -> Column:
     return salary / F.lit(workdays).cast("decimal(10,0)")
 
 
-def avg_half_up(col: Column | str, places: int, input_scale: int = 0) -> Column:
-    """Mean rounded half up to ``places``, averaged as a decimal.
+def mean_half_up(col: Column | str, places: int, input_scale: int = 0) -> Column:
+    """Exact mean of a decimal column, rounded half up once to ``places``.
 
-    Averaging doubles can land a hair below a tie (9.45 stored as
-    9.4499...); a decimal mean of values with at most ``input_scale``
-    decimals is exact, so the rounding is too. Returns a double.
+    Spark's own decimal average is already rounded a few places further on, and
+    rounding that again can lift a mean just below a tie. Here the exact sum is
+    divided by the count in whole numbers. Values have at most ``input_scale``
+    decimals; halves round away from zero.
     """
-    c = _c(col).cast(f"decimal({18 + input_scale},{input_scale})")
-    return F.round(F.avg(c), places).cast("double")
+    value = _c(col).cast(f"decimal({18 + input_scale},{input_scale})")
+    whole = "decimal(38,0)"
+    total = (F.sum(value) * F.lit(10 ** input_scale)).cast("decimal(28,0)")
+    count = (F.count(value) * F.lit(10 ** input_scale)).cast("decimal(28,0)")
+    twice = (F.abs(total) * F.lit(2 * 10 ** places).cast("decimal(9,0)") + count).cast(whole)
+    double = (count * F.lit(2).cast("decimal(1,0)")).cast(whole)
+    steps = F.try_divide(twice - F.pmod(twice, double), double).cast("decimal(28,0)")
+    return (F.signum(total).cast("decimal(1,0)") * steps / F.lit(10 ** places).cast("decimal(9,0)")).cast(f"decimal(28,{places})")
+
+
+def avg_half_up(col: Column | str, places: int, input_scale: int = 0) -> Column:
+    """``mean_half_up`` as a double."""
+    return mean_half_up(col, places, input_scale).cast("double")
 
 
 def ratio_half_up(numerator: Column, denominator: Column, places: int) -> Column:

@@ -388,7 +388,8 @@ def risk_model(spark: SparkSession, folder: str, settings: risk.ModelSettings =
     """
     data = roster(spark, folder)
     key = f"{risk.data_fingerprint(data)}-{settings.trees}-{settings.learning_rate}-" \
-          f"{settings.depth}-{settings.subsample}-{settings.seed}"
+          f"{settings.depth}-{settings.subsample}-{settings.seed}-" \
+          f"{risk.TRAINING_PARTITIONS}-{risk.FEATURES_VERSION}"
     ws = tables.Workspace(spark)
     model_dir = ws.path("models", "attrition_risk", key)
     if key in _FITTED:
@@ -517,9 +518,16 @@ def scenario_top_improved(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_paths(spark: SparkSession, name: str) -> extract_stream.StreamPaths:
+def _stream_paths(spark: SparkSession, name: str, folder: str) -> extract_stream.StreamPaths:
+    """Where a stream over ``folder`` keeps its progress and output.
+
+    The place is the same on every call while the folder's first file is, so a
+    later call resumes; a folder that was filled anew starts afresh.
+    """
     ws = tables.Workspace(spark)
-    run = ws.new_version()
+    landed = extract(spark, folder).select("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_size")
+    first = landed.agg(F.min(F.struct("*")).alias("f")).select(F.sha1(F.to_json(F.struct(F.lit(folder), "f")))).first()[0]
+    run = first[:16]
     return extract_stream.StreamPaths(checkpoint=ws.path("streams", name, run, "checkpoint"),
                                       output=ws.path("streams", name, run, "output"))
 
@@ -527,7 +535,7 @@ def _stream_paths(spark: SparkSession, name: str) -> extract_stream.StreamPaths:
 def extract_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream every landed extract file through typing until none is left,
     and return the canonical rows appended."""
-    paths = _stream_paths(spark, "extract_ingest")
+    paths = _stream_paths(spark, "extract_ingest", folder)
     stream = extract_stream.read_landed_extract(spark, folder)
     extract_stream.start_extract_ingest(stream, paths).awaitTermination()
     return extract_stream.read_typed(spark, paths)
@@ -535,7 +543,7 @@ def extract_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_roster_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream every landed extract file into the roster and return the merged roster."""
-    paths = _stream_paths(spark, "roster_upsert")
+    paths = _stream_paths(spark, "roster_upsert", folder)
     stream = extract_stream.read_landed_extract(spark, folder)
     extract_stream.start_roster_upsert(stream, paths).awaitTermination()
     merged = extract_stream.merged_roster(spark, roster(spark, folder), paths)

@@ -87,7 +87,7 @@ def compensation_mart(staged: DataFrame, sigmas: float = 2.0) -> DataFrame:
     joined = staged.join(stats, on="department", how="inner")
     agg = joined.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("headcount"),
-        F.avg(salary).alias("_avg"),
+        numbers.mean_half_up(salary, 0, 2).alias("_avg"),
         F.min(salary).alias("_min"),
         F.max(salary).alias("_max"),
         F.stddev_pop(salary_d).alias("_std"),
@@ -101,7 +101,7 @@ def compensation_mart(staged: DataFrame, sigmas: float = 2.0) -> DataFrame:
     return agg.select(
         *keys,
         "headcount",
-        F.round("_avg", 0).cast("decimal(20,0)").alias("avg_annual_salary"),
+        F.col("_avg").cast("decimal(20,0)").alias("avg_annual_salary"),
         F.round("_min", 0).cast("decimal(20,0)").alias("min_salary"),
         F.round("_max", 0).cast("decimal(20,0)").alias("max_salary"),
         F.round("_std", 0).alias("salary_std_dev"),

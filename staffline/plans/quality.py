@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffline.functions import dates
+from staffline.functions import dates, numbers
 
 # Fields that reporting depends on, with the names of their NULL counts.
 CRITICAL_FIELDS = [
@@ -105,7 +105,7 @@ def salary_stats(roster: DataFrame) -> Column:
     return roster.agg(F.struct(
         F.avg(s).alias("mean"),
         F.stddev_pop(s).alias("std"),
-        F.round(F.avg("Salary"), 2).cast("double").alias("mean_2dp"),
+        numbers.avg_half_up("Salary", 2, 2).alias("mean_2dp"),
     )).scalar()
 
 
@@ -155,7 +155,7 @@ def reconciliation_summary(roster: DataFrame) -> DataFrame:
         F.count_if(F.col("Salary").isNull()).alias("missing_salary"),
         F.count_if(F.col("Department").isNull()).alias("missing_department"),
         F.count_if(F.col("ManagerID").isNull()).alias("missing_manager_id"),
-        F.round(F.avg("Salary"), 2).cast("decimal(14,2)").alias("avg_salary"),
+        numbers.mean_half_up("Salary", 2, 2).cast("decimal(14,2)").alias("avg_salary"),
         F.min("DateofHire").alias("first_hire_date"),
         F.max("DateofHire").alias("last_hire_date"),
         F.count_distinct("Department").alias("distinct_departments"),

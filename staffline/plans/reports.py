@@ -99,7 +99,7 @@ def gross_pay_summary(roster: DataFrame) -> DataFrame:
     agg = (_active(roster).groupBy(text.strip_spaces("Department").alias("department"))
            .agg(F.count(F.lit(1)).alias("active_headcount"),
                 F.sum(salary).alias("_total"),
-                F.avg(salary).alias("_avg"),
+                numbers.mean_half_up(salary, 2, 2).alias("_avg"),
                 F.min(salary).alias("min_salary"),
                 F.max(salary).alias("max_salary")))
     return (agg.select(
@@ -181,7 +181,7 @@ def pay_equity_by_department(roster: DataFrame) -> DataFrame:
             .groupBy(text.strip_spaces("Department").alias("department"),
                      text.strip_spaces("Sex").alias("gender"))
             .agg(F.count(F.lit(1)).alias("headcount"),
-                 numbers.round_money(F.avg(salary), 2, 14).alias("avg_salary"),
+                 numbers.mean_half_up(salary, 2, 2).cast("decimal(14,2)").alias("avg_salary"),
                  F.min(salary).alias("min_salary"),
                  F.max(salary).alias("max_salary"))
             .orderBy(F.col("department").asc_nulls_last(), F.col("avg_salary").desc_nulls_last()))

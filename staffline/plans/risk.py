@@ -38,6 +38,11 @@ LABEL = "IsTerminated"
 MAX_INLINE_CODES = 10000
 
 
+# Changing the layout or the way features are made changes the model.
+TRAINING_PARTITIONS = 8
+FEATURES_VERSION = 2
+
+
 @dataclass(frozen=True)
 class ModelSettings:
     """Gradient-boosted trees: 200 trees, rate 0.05, depth 4, 80% row samples."""
@@ -144,33 +149,26 @@ def risk_features(roster: DataFrame, codes: DataFrame | None = None,
                       label.alias(LABEL), *keep)
 
 
-def training_layout(features: DataFrame) -> DataFrame:
-    """Spread a narrow input over the cluster's cores, in a fixed order.
+def training_layout(features: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Lay training rows out by their content in a fixed number of partitions.
 
-    Boosting runs a few small jobs per round over the same rows, so an
-    input read as one or two partitions leaves most cores idle. Rows are
-    hash-partitioned on their content and sorted within each partition:
-    the layout, and with it the seeded row sampling, is the same on every
-    run. Inputs that already have enough partitions are left as they are.
+    Boosting samples rows by partition and position, so the same rows in the same
+    layout give the same model, however the input was stored or read.
     """
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    if features.rdd.getNumPartitions() >= cores:
-        return features
     order = ["EmpID", *FEATURES, LABEL]
-    return (features.repartition(cores, F.xxhash64(*[F.col(c) for c in order]))
+    return (features.repartition(partitions, F.xxhash64(*[F.col(c) for c in order]))
             .sortWithinPartitions(*order))
 
 
 def train(features: DataFrame, settings: ModelSettings = ModelSettings(),
-          spread: bool = True) -> PipelineModel:
+          partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
     """Fit the assembler and boosted trees on every feature row.
 
     The training rows are kept in memory (with disk as overflow) for the
-    many passes boosting makes over them, and with ``spread`` laid out over
-    the cores first; callers that run several fits side by side leave the
-    cores to the other fits instead.
+    many passes boosting makes over them. ``partitions`` is part of what makes a
+    model: fits side by side take fewer, a very large roster more.
     """
-    data = (training_layout(features) if spread else features).persist(StorageLevel.MEMORY_AND_DISK)
+    data = training_layout(features, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return settings.estimator().fit(data)
     finally:
@@ -229,9 +227,9 @@ def cross_validated_auc(features: DataFrame, settings: ModelSettings = ModelSett
     assigned = stratified_folds(features, folds, settings.seed).checkpoint()
 
     def one(k: int) -> float:
-        model = train(assigned.where(F.col("fold") != k), settings, spread=False)
-        held = score(model, assigned.where(F.col("fold") == k), "_p")
-        return roc_auc(held, "_p")
+        model = train(assigned.where(F.col("fold") != k), settings, partitions=2)
+        held = model.transform(assigned.where(F.col("fold") == k))
+        return roc_auc(held.withColumn("_p", probability_of_leaving(held)), "_p")
 
     with ThreadPoolExecutor(max_workers=folds) as pool:
         aucs = list(pool.map(one, range(folds)))

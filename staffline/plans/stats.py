@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,20 +123,18 @@ def salary_box_stats(roster: DataFrame, group: str = "Department", value: str =
 def department_status_crosstab(roster: DataFrame) -> DataFrame:
     """Department by status counts, zero cells included.
 
-    A pivot on the (few) distinct statuses lays each department out as one
-    row with a column per status; unpivoting it back gives every pairing,
-    with absent pairings filled with 0 and no join.
+    Rows are reduced to one per pairing first; the distinct statuses are then
+    gathered from those and laid out for every department.
     """
-    rows = (roster.select(text.strip_spaces("Department").alias("department"),
-                          text.strip_spaces("EmploymentStatus").alias("status"))
-            .where(F.col("department").isNotNull() & F.col("status").isNotNull()))
-    wide = rows.groupBy("department").pivot("status").count()
-    statuses = [c for c in wide.columns if c != "department"]
-    if not statuses:
-        return rows.select("department", "status", F.lit(0).cast("bigint").alias("employees")).limit(0)
-    long = wide.unpivot("department", statuses, "status", "employees")
-    return long.select("department", "status",
-                       F.coalesce(F.col("employees"), F.lit(0)).cast("bigint").alias("employees"))
+    pairs = (roster.select(text.strip_spaces("Department").alias("department"),
+                           text.strip_spaces("EmploymentStatus").alias("status"))
+             .where(F.col("department").isNotNull() & F.col("status").isNotNull())
+             .groupBy("department", "status").count())
+    statuses = F.collect_set("status").over(Window.partitionBy(F.lit(0)))
+    every = (pairs.select("department", statuses.alias("statuses")).distinct()
+             .select("department", F.explode("statuses").alias("status")))
+    return (every.join(pairs, ["department", "status"], "left")
+            .select("department", "status", F.coalesce("count", F.lit(0)).cast("bigint").alias("employees")))
 
 
 CORRELATION_COLUMNS = ["Salary", "EmpSatisfaction", "Absences"]

@@ -12,10 +12,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Values keep their leading and trailing spaces (Spark trims them on
     write unless told otherwise); NULL is written as an empty field, dates
-    as yyyy-MM-dd, and fields holding commas, quotes or line breaks are quoted.
+    as yyyy-MM-dd, and fields holding commas, quotes or line breaks are quoted, with quotes doubled.
     """
     (df.write.mode("overwrite")
      .option("header", True)
+     .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd")
@@ -27,6 +28,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     df = (spark.read.schema(schema)
           .option("header", True)
+          .option("escape", '"')
           .option("multiLine", True)
           .option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False)
@@ -35,10 +37,11 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             infer: bool = False) -> DataFrame:
+             infer: bool = False, multi_line: bool = False) -> DataFrame:
     """Read a header CSV; without a schema every column is text unless
-    ``infer`` asks Spark to guess types. Blank fields become NULL."""
-    reader = spark.read.option("header", True).option("multiLine", True)
+    ``infer`` asks Spark to guess types. Blank fields become NULL. Fields with
+    line breaks need ``multi_line``, which reads each file in a single task."""
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

@@ -44,11 +44,12 @@ class StreamPaths:
 
 def read_landed_extract(spark: SparkSession, landing: str, pattern: str = EXTRACT_FILES,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Extract lines of every file matching ``pattern`` in ``landing``, as a stream."""
-    reader = spark.readStream.schema(EXTRACT_SCHEMA).option("pathGlobFilter", pattern)
+    """Extract lines of every file, or folder of files, that matches ``pattern`` in
+    ``landing``, as a stream."""
+    reader = spark.readStream.schema(EXTRACT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    return reader.parquet(f"{landing.rstrip('/')}/{pattern}")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:

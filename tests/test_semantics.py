@@ -163,3 +163,35 @@ def test_formats(spark):
     empty = spark.createDataFrame([(None, None, None)], "s decimal(10,2), t double, r double")
     row = one(empty.select(formatting.dollars("s"), formatting.one_decimal("t"), formatting.percent_text("r")))
     assert tuple(row) == (None, None, None)
+
+
+def test_means_are_rounded_once(spark):
+    ratings = spark.createDataFrame([(4,)] * 202 + [(2,)] * 199 + [(3,)] * 201 + [(None,)], "v int")
+    assert one(ratings.agg(numbers.avg_half_up("v", 2)))[0] == 3.0
+    ranks = spark.createDataFrame([(3,)] * 200 + [(4,)], "v int")  # 604 / 201 = 3.00497...
+    assert one(ranks.agg(numbers.avg_half_up("v", 2)))[0] == 3.0
+    pay = spark.range(20_001).selectExpr("cast(if(id < 100, 50001.00, 50000.00) as decimal(10,2)) p")
+    assert one(pay.agg(numbers.mean_half_up("p", 2, 2)))[0] == Decimal("50000.00")
+    ties = spark.createDataFrame([(Decimal("-0.01"),), (Decimal("0.00"),)], "p decimal(10,2)")
+    assert one(ties.agg(numbers.mean_half_up("p", 2, 2)))[0] == Decimal("-0.01")
+    assert one(ties.limit(0).agg(numbers.mean_half_up("p", 2, 2)))[0] is None
+
+
+def test_crosstab_takes_any_status(spark):
+    rows = [("A", "Active"), ("A", "active"), ("B", "on. leave"), ("B", "on. leave"), (None, "x")]
+    got = stats.department_status_crosstab(spark.createDataFrame(rows, "Department string, EmploymentStatus string"))
+    assert {(r[0], r[1]): r[2] for r in got.collect()} == {
+        ("A", "Active"): 1, ("A", "active"): 1, ("A", "on. leave"): 0, ("B", "Active"): 0, ("B", "active"): 0, ("B", "on. leave"): 2}
+
+
+def test_csv_quotes_survive_other_readers(spark, tmp_path):
+    import glob
+
+    import pandas as pd
+
+    from staffline.sources import csv_io
+    values = ['say "hi", twice', "ends with \\", "plain", "two\nlines"]
+    path = str(tmp_path / "out")
+    csv_io.write_csv(spark.createDataFrame([(v,) for v in values], "v string").coalesce(1), path)
+    assert sorted(r[0] for r in csv_io.read_csv_text(spark, path, ["v"]).collect()) == sorted(values)
+    assert sorted(pd.read_csv(glob.glob(f"{path}/*.csv")[0])["v"]) == sorted(values)

@@ -9,6 +9,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import builders
 from staffline.plans import ingest
@@ -114,3 +115,18 @@ def test_roster_stream_matches_batch_upsert(spark):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
     salaries = {r["EmpID"]: float(r["Salary"]) for r in streamed.collect()}
     assert salaries[2] == 2000.0 and salaries[3] == 3333.0 and salaries[99] == 9900.0
+
+
+def test_jobs_read_a_folder_of_files_and_resume(spark, sf_small, tmp_path):
+    from staffline import jobs
+
+    landing = str(tmp_path / "landing")
+    lines = spark.read.parquet(os.path.join(sf_small, "employee_extract.parquet"))
+    lines.limit(60).repartition(3).write.parquet(f"{landing}/employee_extract.parquet")
+    first = jobs.extract_stream_ingest(spark, landing).count()
+    assert first > 0
+    later = lines.limit(5).withColumn("source_file", F.lit("later"))
+    later.write.mode("append").parquet(f"{landing}/employee_extract.parquet")
+    again = jobs.extract_stream_ingest(spark, landing)
+    assert again.where("source_file = 'later'").count() > 0
+    assert again.where("source_file <> 'later'").count() == first
