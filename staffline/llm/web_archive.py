@@ -199,5 +199,6 @@ def read_archives(spark: SparkSession, packages: DataFrame) -> DataFrame:
     ``payload_digest`` (hexadecimal SHA-1) and ``payload_bytes`` are those of the full
     payload for revisits too, whose ``payload`` is null. A damaged record raises an error.
     """
-    ranges = packages.select("path").mapInArrow(_ranges, "path string, start long, length long")
-    return ranges.repartition("path", "start").mapInArrow(_read, RECORD_SCHEMA)
+    ranges = stored(packages.select("path").mapInArrow(_ranges, "path string, start long, length long"), "ranges")
+    # A task for each range: their rows are so small that Spark would merge them into one.
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(_read, RECORD_SCHEMA)
