@@ -43,7 +43,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id."""
-    similarity = jaccard_join.Similarity(width=5, percent=80, matches=9)
+    similarity = jaccard_join.Similarity(width=5, percent=80)
     return _without(docs, jaccard_join.near_duplicates(docs, similarity=similarity).where("doc_id <> component_id"))
 
 

@@ -2,8 +2,10 @@
 
 All shingles have one global order, that of their hashes, which is cut into
 fragments. Two sets that are similar enough differ in fewer shingles than there
-are fragments, so they agree on a whole fragment: documents that share one form a
-group in which every link must lie. Inside a group the overlaps of all pairs
+are fragments, so they agree on a certain number of whole fragments. A set that has
+fewer in common with all others together has no link, as where documents only quote
+the same passage. The rest that share a fragment form a group in which every link
+must lie. Inside a group the overlaps of all pairs
 are counted fragment by fragment and summed per pair, and those that reach the
 similarity are links. Identical sets count as one throughout.
 """
@@ -24,24 +26,16 @@ from staffline.llm.common import MULTIPLIER, WordHashes, mix, runs, shingle_hash
 from staffline.llm.components import connected_components
 
 SIZE_RATIO = 1.4  # sets whose sizes lie in one such step share their fragments
-SETS_SCHEMA = "id long, n_shingles long, node long, keys array<long>"
+SETS_SCHEMA = "id long, n_shingles long, node long, keys array<long>, agreed int"
 LINKS_SCHEMA = "node long, root long, links long"
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Link when ``100 * intersection >= percent * union`` over ``width``-word shingles.
-
-    Without ``matches``, every link is certain to be found. At lower similarities this
-    takes fragments of only two or three shingles, on which unrelated documents agree
-    too often. With ``matches``, large sets are cut into fewer fragments, so that the
-    least similar links agree on that many on average: a link is missed with a
-    probability of at most about exp(-matches), 0.0001 for 9.
-    """
+    """Link when ``100 * intersection >= percent * union`` over ``width``-word shingles."""
 
     width: int = 5
     percent: int = 80
-    matches: int | None = None
 
     def needed(self, total: int) -> int:
         """The least overlap of two linked sets whose sizes add up to ``total``."""
@@ -64,40 +58,48 @@ def _step(size: float) -> int:
 
 @lru_cache(maxsize=None)
 def _fragments(step: int, similarity: Similarity) -> tuple[int, int]:
-    """Number of fragments for sets up to the end of ``step``, and how many
-    empty ones a set may have before those count as agreement too."""
-    low, high = SIZE_RATIO ** step, math.ceil(SIZE_RATIO ** (step + 1))
+    """Number of fragments for sets up to the end of ``step``, and how many of
+    them two linked sets agree on at least, empty ones included.
+
+    There are enough that sets hardly ever have as many empty ones as that.
+    """
+    low, high = SIZE_RATIO ** step * similarity.percent / 100, math.ceil(SIZE_RATIO ** (step + 1))
     differences = max(t - 2 * similarity.needed(t) for t in range(max(2, 2 * high - 40), 2 * high + 1))
-    if similarity.matches:
-        for count in range(1, differences + 1):
-            if count * math.exp(-differences / count) >= similarity.matches:
-                return count, count
-    best = (2.0, 0)
-    for spare in range(64):
-        count = differences + 1 + spare
+    best = (2.0, 1)
+    for agreed in range(1, 65 + differences):
+        count = differences + agreed
         mean = count * math.exp(-low / count)
-        more = 1 - sum(math.exp(-mean) * mean ** k / math.factorial(k) for k in range(spare + 1))
-        best = min(best, (max(more, 1e-9), spare))
-    return differences + 1 + best[1], best[1]
-
-
-def fragment_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """A key for the content of every fragment of a sorted set of shingles.
-
-    Two linked sets have a key in common: the larger one is cut for its own
-    size, and each one also for the size of the largest partner it can have.
+        if agreed > 64:
+            if agreed > 1.25 * mean + 6 * math.sqrt(mean):
+                return count, agreed
+            continue
+        more = 1 - sum(math.exp(-mean) * mean ** k / math.factorial(k) for k in range(agreed))
+        best = min(best, (max(more, 1e-9), agreed))
+        if more <= 1e-9:
+            break
+    return differences + best[1], best[1]
+
+
+def fragment_keys(shingles: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, int]:
+    """A key for the content of every fragment of a sorted set of shingles, and
+    how many of the keys every linked set has too, one or more.
+
+    The larger of two linked sets is cut for its own size, and each one also for
+    the size of the largest partner it can have. Empty fragments have keys only
+    where they may be all that two sets agree on.
     """
-    size, found = len(shingles), []
-    for step in {_step(size), _step(size * 100 / similarity.percent)}:
-        count, spare = _fragments(step, similarity)
+    size, found, least = len(shingles), [], []
+    for step in range(_step(size), _step(size * 100 / similarity.percent) + 1):
+        count, agreed = _fragments(step, similarity)
         fragment = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         starts = np.concatenate([[0], np.flatnonzero(fragment[1:] != fragment[:-1]) + 1])
         numbers, content = fragment[starts], np.add.reduceat(mix(shingles), starts)
-        if count - len(starts) > spare:
+        least.append(max(1, agreed - (count - len(starts))))
+        if count - len(starts) >= agreed:
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), numbers)
             numbers, content = np.concatenate([numbers, empty]), np.concatenate([content, np.zeros_like(empty)])
         found.append(mix(content + mix(numbers + np.uint64((step + 1) << 32)) * MULTIPLIER))
-    return np.concatenate(found).view(np.int64)
+    return np.concatenate(found).view(np.int64), min(least)
 
 
 def _sets(similarity: Similarity):
@@ -105,17 +107,21 @@ def _sets(similarity: Similarity):
     def run(batches):
         hashes, seen = WordHashes(), set()
         for batch in batches:
-            sizes, nodes, keys = [], [], []
+            sizes, nodes, keys, agreed = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), similarity.width, hashes)
                 node = set_id(shingles) if len(shingles) else None
                 sizes.append(len(shingles))
                 nodes.append(node)
-                keys.append(None if node is None or node in seen else fragment_keys(shingles, similarity))
+                new = node is not None and node not in seen
+                own, least = fragment_keys(shingles, similarity) if new else (None, None)
+                keys.append(own)
+                agreed.append(least)
                 seen.add(node)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "node", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(agreed, pa.int32())],
+                ["id", "n_shingles", "node", "keys", "agreed"])
     return run
 
 
@@ -183,6 +189,19 @@ def _links(similarity: Similarity):
     return run
 
 
+def _able(sets: DataFrame, name: str) -> DataFrame:
+    """The sets that share as many keys with others as a link takes, with these keys
+    and the first set that has each. A set may be given several times."""
+    keys = sets.select(F.explode("keys").alias("key"), "node")
+    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
+    # Keys count as often as their set was given, and so does what it takes.
+    least = sets.groupBy("node").agg(F.sum("agreed").alias("least"), F.count("*").alias("times"))
+    found = keys.join(shared, "key").groupBy("node").agg(
+        F.count("*").alias("found"), F.collect_set("key").alias("keys"), F.collect_set("first").alias("firsts"))
+    return stored(found.join(least, "node").where("found >= least")
+                  .select("node", "keys", "firsts", (F.col("least") / F.col("times")).cast("int").alias("agreed")), name)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: Similarity = Similarity(), block: int = 1000) -> DataFrame:
     """One row per input row: its id, ``n_shingles`` (size of its shingle set),
@@ -201,16 +220,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     sets = stored(rows.mapInArrow(_sets(similarity), SETS_SCHEMA), "shingle-sets")
 
-    keys = sets.where("keys is not null").select(F.explode("keys").alias("key"), "node")
-    shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last")
-    groups = connected_components(keys.join(shared.select("key", "a"), "key").select("a", F.col("node").alias("b")),
-                                  "candidates")
+    able = _able(sets.where("keys is not null").select("node", "keys", "agreed"), "able")
+    # Once more without the keys that only sets without links had in common with others.
+    able = _able(able, "candidates")
+    groups = connected_components(able.select(F.explode("firsts").alias("a"), F.col("node").alias("b")), "groups")
 
     texts = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.max("n_shingles").alias("size"))
-    members = stored(groups.join(texts, "node"), "members")
+    members = stored(groups.join(able.select("node"), "node").join(texts, "node"), "members")
     # Blocks hold about as many sets as asked, and fewer of long documents.
-    blocks = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / block, F.sum("size") / (2000 * block))).cast("int").alias("blocks"))
+    count = F.ceil(F.greatest(F.count("*") / block, F.sum("size") / (2000 * block))).cast("int")
+    blocks = members.groupBy("component").agg(F.count("*").alias("sets"), count.alias("blocks")).where("sets > 1")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     units = (members.join(blocks, "component").withColumn("block", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -47,29 +47,28 @@ def test_matches_brute_force(spark, documents, width, percent, block):
 
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80)])
-def test_similar_sets_share_a_fragment(similarity):
+def test_similar_sets_share_enough_fragments(similarity):
     draw = np.random.default_rng(1)
-    for _ in range(1500):
-        size = int(draw.integers(1, 300))
+    for _ in range(3000):
+        size = int(draw.integers(1, draw.choice([30, 300, 3000])))
         pool = draw.integers(0, 2 ** 64, 2 * size, dtype=np.uint64)
         one = np.unique(pool[:size])
         spare = size - similarity.needed(2 * size)
         two = np.unique(np.concatenate([one[draw.permutation(len(one))[spare:]], pool[size:size + spare]]))
         common = len(np.intersect1d(one, two))
         if 100 * common >= similarity.percent * (len(one) + len(two) - common) and common:
-            assert np.intersect1d(fragment_keys(one, similarity), fragment_keys(two, similarity)).size
-
-
-def test_fewer_fragments_still_find_nearly_all_links():
-    draw, similarity = np.random.default_rng(2), Similarity(5, 80, matches=9)
-    missed = 0
-    for _ in range(3000):
-        size = int(draw.integers(20, 900))
-        pool = draw.integers(0, 2 ** 64, 2 * size, dtype=np.uint64)
-        spare = size - similarity.needed(2 * size)
-        one, two = np.unique(pool[:size]), np.unique(pool[spare:size + spare])
-        missed += not np.intersect1d(fragment_keys(one, similarity), fragment_keys(two, similarity)).size
-    assert missed <= 3
+            (keys, least), (others, least_too) = fragment_keys(one, similarity), fragment_keys(two, similarity)
+            assert np.intersect1d(keys, others).size >= max(least, least_too) >= 1
+
+
+def test_sets_that_only_quote_a_passage_are_no_candidates():
+    draw, similarity = np.random.default_rng(2), Similarity(5, 80)
+    for size in (150, 400, 3000, 40_000):
+        for _ in range(20):
+            pool = draw.integers(0, 2 ** 64, 2 * size, dtype=np.uint64)
+            one, two = np.unique(pool[:size]), np.unique(pool[size - size // 5:2 * size - size // 5])
+            (keys, least), (others, _) = fragment_keys(one, similarity), fragment_keys(two, similarity)
+            assert np.intersect1d(keys, others).size < least
 
 
 def test_overlaps_sum_over_fragments():
