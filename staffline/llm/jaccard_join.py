@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,9 @@ from staffline.llm.common import MULTIPLIER, WordHashes, mix, runs, shingle_hash
 from staffline.llm.components import connected_components
 
 SIZE_RATIO = 1.4  # sets whose sizes lie in one such step share their fragments
-SETS_SCHEMA = "id long, n_shingles long, node long, keys array<long>, agreed int"
+TEXT_BYTES = 32 << 20  # text whose keys are compared in one go
+SENT_SCHEMA = "part int, id long, n_shingles long, node long, agreed int, keys binary, nodes binary, firsts binary"
+SETS_SCHEMA = "id long, n_shingles long, node long, agreed int, key long, first long"
 LINKS_SCHEMA = "node long, root long, links long"
 
 
@@ -102,29 +105,105 @@ def fragment_keys(shingles: np.ndarray, similarity: Similarity) -> tuple[np.ndar
     return np.concatenate(found).view(np.int64), min(least)
 
 
-def _sets(similarity: Similarity):
-    """Each row's set; the keys only with the first copy of a set in a task."""
+def _groups(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by key and node, and where the group of equal keys starts and ends
+    for every place in it."""
+    order = np.lexsort((nodes, keys))
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    sizes = np.diff(np.append(starts, len(keys)))
+    return order, np.repeat(starts, sizes), np.repeat(starts + sizes - 1, sizes)
+
+
+def _packed(sets: list[tuple[int, np.ndarray]], parts: int):
+    """The keys of some sets, packed for the part of the keys' range they lie in.
+
+    Of the sets with the same key two are sent to be compared with others. The rest
+    is known to share it, so that a key in very many sets stays small.
+    """
+    keys = np.concatenate([k for _, k in sets])
+    nodes = np.repeat(np.array([n for n, _ in sets]), [len(k) for _, k in sets])
+    order, start, end = _groups(keys, nodes)
+    place = np.arange(len(keys))
+    known = (place != start) & (place != end)
+    firsts, rest = nodes[order[start[known]]], np.sort(order[~known])
+    known = order[known]
+    rows = [(number % parts, keys[known[low:low + 65536]], nodes[known[low:low + 65536]], firsts[low:low + 65536])
+            for number, low in enumerate(range(0, len(known), 65536))]
+    part = (((keys[rest].view(np.uint64) >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int32)
+    by_part = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[by_part])) + 1
+    rows += [(part[group[0]], keys[rest[group]], nodes[rest[group]], None) for group in np.split(by_part, cuts)]
+    numbers, *columns = zip(*rows)
+    return _batch(SENT_SCHEMA, part=pa.array(numbers, pa.int32()), **{
+        name: pa.array([None if c is None else c.tobytes() for c in column], pa.binary())
+        for name, column in zip(["keys", "nodes", "firsts"], columns)})
+
+
+def _batch(schema: str, **columns: pa.Array) -> pa.RecordBatch:
+    """A record batch of ``schema``; columns that aren't given are null."""
+    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    fields = [field.split() for field in schema.split(", ")]
+    count = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays(
+        [columns[name] if name in columns else pa.nulls(count, types[kind]) for name, kind in fields],
+        [name for name, _ in fields])
+
+
+def _sets(similarity: Similarity, parts: int, waiting: int = 1_000_000):
+    """Each row's set, and the keys of every set that is new to the task."""
     def run(batches):
-        hashes, seen = WordHashes(), set()
+        hashes, seen, held, size = WordHashes(), set(), [], 0
         for batch in batches:
-            sizes, nodes, keys, agreed = [], [], [], []
-            for text in batch.column("text"):
+            rows = []
+            for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
                 shingles = shingle_set(text.as_py(), similarity.width, hashes)
-                node = set_id(shingles) if len(shingles) else None
-                sizes.append(len(shingles))
-                nodes.append(node)
-                new = node is not None and node not in seen
-                own, least = fragment_keys(shingles, similarity) if new else (None, None)
-                keys.append(own)
-                agreed.append(least)
-                seen.add(node)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(agreed, pa.int32())],
-                ["id", "n_shingles", "node", "keys", "agreed"])
+                node, least = set_id(shingles) if len(shingles) else None, None
+                if node is not None and node not in seen:
+                    seen.add(node)
+                    keys, least = fragment_keys(shingles, similarity)
+                    held.append((node, keys))
+                    size += len(keys)
+                rows.append((len(rows) % parts, doc, len(shingles), node, least))
+                if size >= waiting:
+                    yield _packed(held, parts)
+                    held, size = [], 0
+            if rows:
+                names, types = ["part", "id", "n_shingles", "node", "agreed"], [pa.int32(), *[pa.int64()] * 3, pa.int32()]
+                yield _batch(SENT_SCHEMA, **{n: pa.array(c, t) for n, c, t in zip(names, zip(*rows), types)})
+        if held:
+            yield _packed(held, parts)
     return run
 
 
+def _longs(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.frombuffer(value.as_buffer(), np.int64) for value in column])
+
+
+def _shared(batches):
+    """The rows' sets as they are, and every key that several sets have, with each
+    of these sets and the first one."""
+    def found(keys, nodes, firsts):
+        for low in range(0, len(keys), 100_000):
+            part = slice(low, low + 100_000)
+            yield _batch(SETS_SCHEMA, key=pa.array(keys[part]), node=pa.array(nodes[part]), first=pa.array(firsts[part]))
+
+    for unit in runs(batches, "part"):
+        sets = unit.filter(pc.is_null(unit.column("keys"))).select(["id", "n_shingles", "node", "agreed"])
+        for batch in sets.to_batches():
+            yield _batch(SETS_SCHEMA, **dict(zip(batch.schema.names, batch.columns)))
+        unit = unit.filter(pc.is_valid(unit.column("keys")))
+        known, unit = (unit.filter(test(unit.column("firsts"))) for test in (pc.is_valid, pc.is_null))
+        if known.num_rows:
+            yield from found(*(_longs(known.column(c)) for c in ("keys", "nodes", "firsts")))
+        if unit.num_rows:
+            keys, nodes = _longs(unit.column("keys")), _longs(unit.column("nodes"))
+            order, start, end = _groups(keys, nodes)
+            keys, nodes = keys[order], nodes[order]
+            several = nodes[start] != nodes[end]
+            yield from found(keys[several], nodes[several], nodes[start[several]])
+
+
 def overlaps(sets: list[np.ndarray], fragment: int = 4096) -> np.ndarray:
     """Overlap of every pair of sets: counted in each fragment of the shingles'
     order, ``fragment`` of those in more than one set, and summed."""
@@ -189,17 +268,11 @@ def _links(similarity: Similarity):
     return run
 
 
-def _able(sets: DataFrame, name: str) -> DataFrame:
-    """The sets that share as many keys with others as a link takes, with these keys
-    and the first set that has each. A set may be given several times."""
-    keys = sets.select(F.explode("keys").alias("key"), "node")
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    # Keys count as often as their set was given, and so does what it takes.
-    least = sets.groupBy("node").agg(F.sum("agreed").alias("least"), F.count("*").alias("times"))
-    found = keys.join(shared, "key").groupBy("node").agg(
-        F.count("*").alias("found"), F.collect_set("key").alias("keys"), F.collect_set("first").alias("firsts"))
-    return stored(found.join(least, "node").where("found >= least")
-                  .select("node", "keys", "firsts", (F.col("least") / F.col("times")).cast("int").alias("agreed")), name)
+def _able(shared: DataFrame, least: DataFrame, name: str) -> DataFrame:
+    """The sets that share as many keys with others as a link takes (``agreed`` in
+    ``least``), with these keys and the first set that has each."""
+    found = shared.groupBy("node").agg(F.collect_set("key").alias("keys"), F.collect_set("first").alias("firsts"))
+    return stored(found.join(least, "node").where("size(keys) >= agreed"), name)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -218,11 +291,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     separate tasks. The stored tables lie in the shared checkpoint folder.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    sets = stored(rows.mapInArrow(_sets(similarity), SETS_SCHEMA), "shingle-sets")
+    parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES
+    found = stored(rows.mapInArrow(_sets(similarity, parts), SENT_SCHEMA).repartition("part").sortWithinPartitions("part")
+                   .mapInArrow(_shared, SETS_SCHEMA), "shingle-sets")
+    sets, shared = found.where("key is null"), found.where("key is not null").select("key", "node", "first")
 
-    able = _able(sets.where("keys is not null").select("node", "keys", "agreed"), "able")
+    able = _able(shared, sets.where("agreed is not null").groupBy("node").agg(F.min("agreed").alias("agreed")), "able")
     # Once more without the keys that only sets without links had in common with others.
-    able = _able(able, "candidates")
+    keys = able.select(F.explode("keys").alias("key"), "node")
+    firsts = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
+    able = _able(keys.join(firsts, "key"), able.select("node", "agreed"), "candidates")
     groups = connected_components(able.select(F.explode("firsts").alias("a"), F.col("node").alias("b")), "groups")
 
     texts = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.max("n_shingles").alias("size"))
