@@ -20,6 +20,13 @@ SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed
              "v": "version", "creative commons": "cc", "attribution": "by", "noncommercial": "nc"}
 
 
+# Names under which licences are cited, and that stand above their texts.
+NAMES = {
+    "MIT": ["MIT", "MIT License", "MIT License (MIT)", "MIT License (Expat)", "Expat License"],
+    "ISC": ["ISC", "ISC License", "ISC License (ISC)", "ISC License (ISCL)"],
+}
+
+
 def canonical(text: Column) -> Column:
     """``text`` in lower case, as words with single blanks, without copyright lines."""
     text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©).*$", " ")
@@ -28,12 +35,19 @@ def canonical(text: Column) -> Column:
     return F.trim(reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), SPELLINGS.items(), text))
 
 
+def _names(license: str) -> list[str]:
+    return [article + name for name in NAMES.get(license, []) for article in ("", "the ")]
+
+
 def known_licenses(spark: SparkSession, text: str | None = None) -> DataFrame:
-    """``license`` and ``digest`` of the texts that the catalogue lists."""
+    """``license`` and ``digest`` of the texts that the catalogue lists, each on its own
+    and below a heading with the licence's name."""
     text = text or resources.files(__package__).joinpath("known_licenses.txt").read_text()
     entries = [entry.split("\n", 1) for entry in text.removeprefix("= ").split("\n= ")]
-    return (spark.createDataFrame(entries, "license string, text string")
-            .select("license", F.md5(canonical(F.col("text"))).alias("digest")).distinct())
+    rows = [(name, body, ["", "license", *_names(name)]) for name, body in entries]
+    bodies = spark.createDataFrame(rows, "license string, text string, headings array<string>").select(
+        "license", canonical(F.col("text")).alias("body"), F.explode("headings").alias("heading"))
+    return bodies.select("license", F.md5(F.trim(F.concat_ws(" ", canonical(F.col("heading")), "body"))).alias("digest")).distinct()
 
 
 def find_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -18,3 +18,38 @@ def test_equivalent_texts_are_found(spark, documents):
     got = sorted((r["doc_id"] or 0, r["license"], r["line"]) for r in find_licenses(documents(rows), catalogue).collect())
     assert got == [(0, "CC-BY-NC-4.0", 0), (0, "CC-BY-NC-4.0", 1), (1, "MIT", 0), (2, "MIT", 0), (6, "MIT", 2), (8, "Apache-2.0", 2)]
     assert find_licenses(documents([]), catalogue).count() == 0
+
+
+MIT_FILE = """{heading}
+
+Copyright (c) 2016 Some Body
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+
+
+def whole(found):
+    """The licences of whole documents by id."""
+    return {r["doc_id"]: r["license"] for r in found.where("line = 0").collect()}
+
+
+def test_headings_do_not_hide_a_text(spark, documents):
+    headings = ["", "MIT License", "The MIT License (MIT)\n=====================", "License", "Apache License"]
+    rows = [(i, MIT_FILE.format(heading=h)) for i, h in enumerate(headings)]
+    assert whole(find_licenses(documents(rows), known_licenses(spark))) == dict.fromkeys(range(4), "MIT")
