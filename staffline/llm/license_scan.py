@@ -1,7 +1,7 @@
 """Recognising licences by the digest of their canonical text.
 
 Wording that makes no legal difference is removed before the digest: case,
-punctuation, spacing, copyright lines and equivalent spellings. Whole documents and
+punctuation, spacing, copyright statements and equivalent spellings. Whole documents and
 each of their lines are then looked up among the digests of known licence texts and
 notices (``known_licenses.txt``).
 """
@@ -68,9 +68,18 @@ HOLDERS = (r"(neither the name of ).{1,150}?( nor the names of )|(software is pr
            r"|(in no event shall ).{1,150}?( be liable )|( )\w (?=redistributions |neither the name of |the name of the author )")
 
 
+# A copyright statement: the word or sign with a year, "(c)" or a place for them, and the holder's
+# name. The name ends with its line or sentence, or where licence wording begins; after a
+# comma or a joining word it goes on in the next line. Abbreviations do not end it.
+COPYRIGHT = (r"(?:copyright[\s:,]*(?:\(c\)|©|[\[<{]?(?:\d{4}|yyyy|year))|©|\(c\)\s*(?:copyright\s*)?\d{4})"
+             r"(?:(?!\b(?:permission (?:is|to)|redistribution and|all rights reserved|everyone is permitted|(?:dual[- ])?licen[sc]ed under"
+             r"|(?:released|distributed|available|published) under|this (?:work|project|software|program|library|code|file|document|source)\b))"
+             r"(?:[^.\n]|\.(?=[^\s])|(?<=\b(?:inc|ltd|co|corp|jr|sr|al|dr|st|\p{L}))\.|(?<=(?:,|\band|\bof|\bthe|\bby|&) {0,3}\r?)\n))*+\.?")
+
+
 def canonical(text: Column) -> Column:
-    """``text`` in lower case, as words with single blanks, without copyright lines."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©).*$", " ")
+    """``text`` in lower case, as words with single blanks, without copyright statements."""
+    text = F.regexp_replace(F.lower(text), COPYRIGHT, " ")
     text = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}.]+|\.(?!\d)", " ")), F.lit(" "))
     text = F.regexp_replace(F.regexp_replace(text, " +", " "), HOLDERS, "$1$2$3$4$5$6$7")
     return F.trim(reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} " if pair[1] else " ")), SPELLINGS.items(), text))

@@ -98,3 +98,15 @@ def test_long_texts_are_listed(spark, documents):
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(long)
     rows = [(i, body.split("END OF TERMS")[0].upper()) for i, body in enumerate(long.values())]
     assert whole(find_licenses(documents(rows), known_licenses(spark))) == dict(enumerate(long))
+
+
+def test_only_copyright_statements_are_left_out(spark, documents):
+    mit = MIT_FILE.format(heading="MIT License")
+    rows = [(1, "Copyright 2020 Some Body. Released under the MIT License."),
+            (2, mit.replace("The above copyright", "The above\ncopyright")),
+            (3, " ".join(mit.split())),
+            (4, mit.replace("Some Body", "J. Some, Body Inc. and\n  others <some@example.org>")),
+            (5, "(c) 2020 Some Body, released under the MIT License"),
+            (6, "Copyright 2020 Some Body. Not released under the MIT License."),
+            (7, "Copyright law is hard.\nReleased under the MIT License.")]
+    assert whole(find_licenses(documents(rows), known_licenses(spark))) == dict.fromkeys(range(1, 6), "MIT")
