@@ -93,19 +93,20 @@ def _term_rows(bits: int):
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
-        settings: Settings = Settings()) -> FactorizationMachine:
+        settings: Settings = Settings(), id_col: str = "doc_id") -> FactorizationMachine:
     """Fit on ``labelled`` texts with labels 0 and 1.
 
-    At most about ``settings.max_rows`` rows, chosen by a hash of their text, come
-    to the driver as hashed terms. Terms whose chi-square with the label is small
-    carry no weight. Rows without a label are ignored; without any row of either
-    label, every score is the share of label 1, or 0.
+    At most about ``settings.max_rows`` rows, chosen by a hash of their id (if there is
+    one) and text, come to the driver as hashed terms. Terms whose chi-square with the
+    label is small carry no weight. Rows without a label or text are ignored; without any
+    row of either label, every score is the share of label 1, or 0.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.col(label_col).cast("int").alias("label"), F.col(text_col).cast("binary").alias("text"))
+    key = F.xxhash64(*(c for c in (id_col, text_col) if c in labelled.columns))
+    rows = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
     share = settings.max_rows / max(1, rows.count())
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        rows = rows.where(F.pmod(key, F.lit(1_000_000_000)) < int(share * 1_000_000_000))
+    rows = rows.select(F.col(label_col).cast("int").alias("label"), F.col(text_col).cast("binary").alias("text"))
     sample = rows.mapInArrow(_term_rows(settings.bits), "label int, terms binary").toArrow()
     labels = sample.column("label").to_numpy().astype(float)
     lists = [np.frombuffer(t.as_py(), np.int32) for t in sample.column("terms")]
@@ -191,6 +192,6 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        label_col: str = "toxic") -> DataFrame:
-    """Texts with their label, without the rows kept for testing."""
+    """Ids and texts with their label, without the rows kept for testing."""
     marks = labels.where(~held_out(id_col)).select(id_col, F.col(label_col).alias("label"))
-    return docs.select(id_col, text_col).join(marks, id_col).select(text_col, "label")
+    return docs.select(id_col, text_col).join(marks, id_col).select(id_col, text_col, "label")

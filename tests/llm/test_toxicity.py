@@ -49,3 +49,12 @@ def test_held_out_rows_are_not_learnt(spark):
     docs, labels = ids.selectExpr("doc_id", "'t' text"), ids.selectExpr("doc_id", "1 toxic")
     kept = toxicity.labelled_documents(docs, labels).count()
     assert kept == ids.where(~toxicity.held_out()).count() and 150 < kept < 250
+
+
+def test_sample_is_bounded_for_copies_and_missing_texts(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(toxicity, "_fit", lambda labels, lists, settings: sizes.append(len(labels)))
+    settings = toxicity.Settings(max_rows=400)
+    for text in ("'the same text'", "if(id % 2 = 0, null, 'the same text')", "if(id % 2 = 0, null, concat('text ', id))"):
+        toxicity.fit(spark.range(4000).selectExpr("id doc_id", f"{text} text", "int(id % 3 = 0) label"), settings=settings)
+    assert all(300 < size < 500 for size in sizes) and len(sizes) == 3
