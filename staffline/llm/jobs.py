@@ -83,16 +83,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Documents and tokens by source and language: all documents are loaded in one
-    batch, and a second one withdraws those labelled toxic."""
+    """Documents and tokens of all documents by source and language.
+
+    Documents enter with an estimate, and those labelled toxic are withdrawn until they
+    are counted. The last batch revises the estimates and enters the withdrawn ones again."""
     version = "word_bpe_49k"
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], f"{version}.json")
     counted = stored(token_rollup.count_tokens(table(spark, folder, "documents"), path)
                      .withColumn("tokenizer", F.lit(version)), "token-counts")
-    toxic = table(spark, folder, "labels").where("toxic = 1").select("doc_id").distinct()
-    none = F.lit(None).cast("long")
+    toxic = table(spark, folder, "labels").where("toxic = 1").select("doc_id", F.lit(True).alias("withdrawn")).distinct()
+    marked = counted.join(toxic, "doc_id", "left")
+    none, estimate = F.lit(None).cast("long"), F.col("estimate")
     rollup = token_rollup.TokenRollup(spark, scratch_path(spark, "token-totals"))
-    rollup.commit("load", counted.select("*", none.alias("old_tokens"), F.col("tokens").alias("new_tokens")))
-    rollup.commit("withdrawn", counted.join(toxic, "doc_id", "left_semi")
-                  .select("*", F.col("tokens").alias("old_tokens"), none.alias("new_tokens")))
+    rollup.commit("load", counted.select("*", none.alias("old_tokens"), estimate.alias("new_tokens")))
+    rollup.commit("withdrawn", marked.where("withdrawn").select("*", estimate.alias("old_tokens"), none.alias("new_tokens")))
+    rollup.commit("counted", marked.select("*", F.when(F.col("withdrawn").isNull(), estimate).alias("old_tokens"),
+                                           F.col("tokens").alias("new_tokens")))
     return rollup.totals()

@@ -19,7 +19,8 @@ BATCH_SCHEMA = "source string, lang string, tokenizer string, documents long, to
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id, ``source``, ``lang`` and number of ``tokens`` of every row; null texts have none."""
+    """The id, ``source``, ``lang``, ``estimate`` (a token for four bytes) and number of
+    ``tokens`` of every row; null texts have none."""
     def run(batches):
         words = WordTokens(tokenizer_path)
         for batch in batches:
@@ -27,11 +28,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
             for low in range(0, batch.num_rows, 256):
                 texts = [t or "" for t in batch.column("text").slice(low, 256).to_pylist()]
                 sizes += [len(ids) // 4 for ids in words.texts(texts)]
-            columns = [batch.column(c) for c in ("id", "source", "lang")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(sizes, pa.int64())], ["id", "source", "lang", "tokens"])
+            columns = [batch.column(c) for c in ("id", "source", "lang", "estimate")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sizes, pa.int64())], ["id", "source", "lang", "estimate", "tokens"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), "source", "lang", F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, source string, lang string, tokens long").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), "source", "lang", F.col(text_col).alias("text"),
+                       F.coalesce(F.octet_length(text_col) / 4, F.lit(0)).cast("long").alias("estimate"))
+    return rows.mapInArrow(run, "id long, source string, lang string, estimate long, tokens long").withColumnRenamed("id", id_col)
 
 
 class TokenRollup:

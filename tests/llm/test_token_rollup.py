@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 
+from staffline.llm.jobs import token_totals
 from staffline.llm.token_rollup import TokenRollup, count_tokens
 
 SCHEMA = "source string, lang string, tokenizer string, old_tokens long, new_tokens long"
@@ -31,3 +32,12 @@ def test_counts(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = count_tokens(documents([(1, "the cat."), (2, None), (None, "the")]), path).collect()
     assert {r["doc_id"]: r["tokens"] for r in rows} == {1: 3, 2: 0, None: 1}
+
+
+def test_totals_are_those_of_all_documents(spark, documents, tmp_path):
+    docs = documents([(1, "the cat."), (2, None), (None, "the"), (4, "the cat. the cat.")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 1), (4, 0), (2, 1)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = sum(r["tokens"] for r in count_tokens(docs, path).collect())
+    assert [(r["documents"], r["tokens"]) for r in token_totals(spark, str(tmp_path)).collect()] == [(4, tokens)]
