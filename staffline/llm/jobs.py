@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm import (decontamination, exact_dedup, hilbert, jaccard_join, license_scan, ngram_scores,
-                           packing, token_rollup, toxicity, web_archive)
+                           packing, passage_dedup, token_rollup, toxicity, web_archive)
 from staffline.llm.common import scratch_path, stored
 from staffline.sources.tables import table_path
 
@@ -100,3 +100,11 @@ def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None
     rollup.commit("counted", marked.select("*", F.when(F.col("withdrawn").isNull(), estimate).alias("old_tokens"),
                                            F.col("tokens").alias("new_tokens")))
     return rollup.totals()
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-byte passages that an earlier one has: how many
+    bytes and spans went, and a digest of what is left."""
+    cut = passage_dedup.remove_repeated_passages(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans")
