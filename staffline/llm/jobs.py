@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import (decontamination, exact_dedup, hilbert, jaccard_join, license_scan, ngram_scores,
-                           packing, passage_dedup, token_rollup, toxicity, web_archive)
+from staffline.llm import (decontamination, exact_dedup, fill_in_middle, hilbert, jaccard_join, license_scan,
+                           ngram_scores, packing, passage_dedup, source_divergence, token_rollup, toxicity, web_archive)
 from staffline.llm.common import scratch_path, stored
 from staffline.sources.tables import table_path
 
@@ -108,3 +108,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = passage_dedup.remove_repeated_passages(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans")
+
+
+def gap_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut into prefix, middle and suffix for gap filling, with digests
+    of the output and of the text restored from it."""
+    cut = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                      F.sha2(text.cast("binary"), 256).alias("restored_sha256"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the vocabulary of each source differs from its language and from other sources."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
