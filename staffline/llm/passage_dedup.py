@@ -140,44 +140,69 @@ def _cut(length: int, parts: int):
     return run
 
 
+def not_alone(data: bytes, places: np.ndarray, length: int) -> np.ndarray:
+    """``places`` without most of those whose next ``length`` bytes occur nowhere else.
+
+    Each place is entered in a table under a hash of its bytes; who finds another one
+    there is not alone in it.
+    """
+    words = _words(data, "<")
+    key = mix(words[places] * MULTIPLIER + words[places + (length - 8) // 2]) + words[places + length - 8]
+    bits = max(8, (4 * len(places)).bit_length())
+    slot = (key * MULTIPLIER) >> np.uint64(64 - bits)
+    table, number = np.empty(1 << bits, np.int32), np.arange(len(places), dtype=np.int32)
+    table[slot] = number
+    shared = np.zeros(1 << bits, bool)
+    shared[slot[table[slot] != number]] = True
+    return places[shared[slot]]
+
+
 def suffix_order(data: bytes, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``places`` whose next ``length`` bytes occur at another one too, in suffix
-    order, and a number for each such string. Sorts by eight bytes at a time."""
+    order, and a number for each such string.
+
+    Sorts by eight bytes at a time, and only the groups of equal beginnings that these
+    bytes tell apart.
+    """
     words, group = _words(data, ">"), np.zeros(len(places), np.int64)
     for at in [*range(0, length - 8, 8), length - 8]:
+        if not len(places):
+            break
         word = words[places + at].astype(np.uint64)
-        order = np.lexsort((word, group)) if at else np.argsort(word, kind="stable")
-        places, word, group = places[order], word[order], group[order]
+        mixed = np.zeros(group[-1] + 1, bool)
+        mixed[group[1:][(word[1:] != word[:-1]) & (group[1:] == group[:-1])]] = True
+        todo = np.flatnonzero(mixed[group])
+        order = todo[np.lexsort((word[todo], group[todo])) if at else np.argsort(word[todo])]
+        places[todo], word[todo] = places[order], word[order]
         new = np.concatenate([[True], (word[1:] != word[:-1]) | (group[1:] != group[:-1])])
-        group = np.cumsum(new)
         several = ~(new & np.append(new[1:], True))
-        places, group = places[several], group[several]
-        if not len(places):
-            break
+        places, group = places[several], np.cumsum(new)[several]
     return places, group
 
 
 def has_smaller_before(owners: np.ndarray, group: np.ndarray) -> np.ndarray:
     """Whether the nearest place before each one that has a smaller owner is in its group."""
-    near = np.arange(len(owners)) - 1
-    while True:
-        inside = (near >= 0) & (group[near] == group)
-        todo = np.flatnonzero(inside & (owners[near] >= owners))
-        if not len(todo):
-            return inside
+    near, todo = np.arange(len(owners)) - 1, np.arange(len(owners))
+    while len(todo):
+        at = near[todo]
+        todo = todo[(at >= 0) & (group[at] == group[todo]) & (owners[at] >= owners[todo])]
         near[todo] = near[near[todo]]
+    return (near >= 0) & (group[near] == group)
 
 
-def later_copies(data: bytes, places: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """The ``places`` whose longest previous factor, the longest match with a smaller
-    owner, has ``length`` bytes or more, in ascending order.
+def later_copies(data: bytes, ids: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``data`` the longest previous factor, the longest match with a smaller id,
+    has ``length`` bytes or more, in ascending order, and the segment of each such place.
 
-    ``owners`` are those of ``places``, which ascend.
+    ``data`` joins segments of the given ``ids`` and ``sizes``; matches don't cross them.
     """
-    ordered, group = suffix_order(data, places, length)
-    owner = owners[np.searchsorted(places, ordered)]
+    segment = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    places = np.flatnonzero(segment[length - 1:] == segment[:len(segment) - length + 1])
+    ordered, group = suffix_order(data, not_alone(data, places, length), length)
+    owner = ids[segment[ordered]]
     found = has_smaller_before(owner, group) | has_smaller_before(owner[::-1], group[::-1])[::-1]
-    return np.sort(ordered[found])
+    found = np.sort(ordered[found])
+    return found, segment[found]
 
 
 def _unpacked(rows: list[dict]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
@@ -194,24 +219,19 @@ def _compare(length: int, parts: int, unit_bytes: int):
     that are left are cut anew, by another order, for the next turn."""
     def finish(rows: list[dict], over: bool) -> Iterator[pa.RecordBatch]:
         data, ids, starts, sizes = _unpacked(rows)
-        begins = np.cumsum(sizes) - sizes
-        counts = sizes - length + 1
-        segment = np.repeat(np.arange(len(sizes)), counts)
-        places = np.arange(len(segment)) + np.repeat(begins - (np.cumsum(counts) - counts), counts)
-        found = later_copies(data, places, ids[segment], length)
+        shifts = starts - np.cumsum(sizes) + sizes
+        found, owner = later_copies(data, ids, sizes, length)
         if len(found):
-            owner = np.searchsorted(begins, found, "right") - 1
-            spans = _spans(data, ids[owner], (starts - begins)[owner], found, found + length)
+            spans = _spans(data, ids[owner], shifts[owner], found, found + length)
             yield from _batches([{"spans": spans.tobytes()}])
         if over:
-            left = np.isin(places, found, assume_unique=True, invert=True)
-            places, segment = places[left], segment[left]
-            cuts = np.flatnonzero((np.diff(places) != 1) | (np.diff(segment) != 0)) + 1
-            firsts = np.concatenate([[0], cuts]) if len(places) else cuts
-            lasts = places[np.append(firsts[1:], len(places)) - 1]
-            at, owner = places[firsts], segment[firsts]
-            pieces = zip(ids[owner].tolist(), (at + (starts - begins)[owner]).tolist(), at.tolist(), lasts.tolist())
-            yield from _sent([(i, s, data[a:b + length]) for i, s, a, b in pieces], length, parts, rows[0]["turn"] + 1)
+            left = np.ones(len(data), bool)
+            left[found] = False
+            pieces, stops = [], np.cumsum(sizes)
+            for number, shift, size, stop in zip(ids.tolist(), shifts.tolist(), sizes.tolist(), stops.tolist()):
+                edges = np.flatnonzero(np.diff(left[stop - size:stop - length + 1], prepend=False, append=False)) + stop - size
+                pieces += [(number, a + shift, data[a:b + length - 1]) for a, b in edges.reshape(-1, 2).tolist()]
+            yield from _sent(pieces, length, parts, rows[0]["turn"] + 1)
 
     def run(batches: Iterable[pa.RecordBatch]):
         held, size, part, over = [], 0, None, False
