@@ -1,6 +1,6 @@
 """Removes passages that an earlier document already has, with suffix arrays.
 
-A passage is a string of ``length`` bytes. It goes to the task of the 16 bytes in it
+A passage is a string of ``length`` bytes. It goes to the task of the 12 bytes in it
 that come first in a hashed order, so all its copies meet. Passages of a text that
 follow each other and share these bytes travel as one segment. Each task sorts the
 suffixes of its segments. The longest previous factor of a suffix lies at the nearest
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from staffline.llm.common import MULTIPLIER, mix, stored
 
-GRAM = 16  # bytes that decide where a passage is compared
-CHUNK_BYTES = 2 << 20  # text that a task cuts into segments in one go
+GRAM = 12  # bytes that decide where a passage is compared
+CHUNK_BYTES = 4 << 20  # text that a task cuts into segments in one go
 UNIT_BYTES = 16 << 20  # segments compared in one suffix array
 NO_ID = (1 << 63) - 1
 SENT = pa.schema([("part", pa.int32()), ("turn", pa.int32()), ("ids", pa.binary()), ("starts", pa.binary()),
@@ -44,7 +44,7 @@ def segments(data: bytes, ends: np.ndarray, length: int, turn: int) -> tuple[np.
     if len(data) < length:
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
     words = _words(data, "<")
-    least = mix(words[:-8] * MULTIPLIER + words[8:] + np.uint64(turn))
+    least = mix(words[:8 - GRAM] * MULTIPLIER + words[GRAM - 8:] + np.uint64(turn))
     width, reach = length - GRAM + 1, 1
     while reach < width:
         step = min(reach, width - reach)
@@ -288,7 +288,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ``spans`` (the byte ranges removed, ascending and apart) and ``kept`` (the other
     bytes, joined).
 
-    Removes each byte in a string of ``length`` bytes, 24 or more, that also starts in
+    Removes each byte in a string of ``length`` bytes, 20 or more, that also starts in
     a document with a smaller id. Matches never cross documents, overlaps count, and
     all is judged on the texts as given. Null texts are empty. Rows with the same id
     remove nothing from each other; rows without an id come after all others. Other

@@ -65,7 +65,7 @@ def test_frequent_passages_are_compared_in_turns(spark):
 def test_long_text_and_repeated_ids(spark):
     rnd = random.Random(7)
     long = "".join(rnd.choices("abcdefgh ", k=5_000_000))
-    rows = [(1, long), (2, "x" + long[2_097_100:2_097_300] + "y" + long[4_999_900:]), (2, long[:80]), (2, "new " * 30), (2, "new " * 30)]
+    rows = [(1, long), (2, "x" + long[4_194_200:4_194_400] + "y" + long[4_999_900:]), (2, long[:80]), (2, "new " * 30), (2, "new " * 30)]
     found = {hashlib.sha256(bytes(r.kept)).hexdigest(): r.n_bytes for r in remove_repeated_passages(
         spark.createDataFrame(rows, SCHEMA)).collect()}
     expected = [(long, 5_000_000), ("xy", 302), ("", 80), ("new " * 30, 120)]
