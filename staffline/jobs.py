@@ -15,7 +15,7 @@ from staffline.operators import cohort as cohorts
 from pyspark.ml import PipelineModel
 
 from staffline.functions import dates as date_fns
-from staffline.plans import (ingest, marts, metrics, quality, refresh, reports, risk,
+from staffline.plans import (hierarchy, history, ingest, marts, metrics, quality, refresh, reports, risk,
                              scenarios as scen, staging, stats)
 from staffline.schema import ROSTER_COLUMNS
 from staffline.session import apply_job_settings, shared_dir
@@ -105,6 +105,10 @@ def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reconciliation_summary(roster(spark, folder))
 
 
+def accepted_values_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_accepted_values(roster(spark, folder))
+
+
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Eight verdicts over the roster; the verdicts are written with the run time."""
     gate = quality.quality_gate(roster(spark, folder))
@@ -193,6 +197,19 @@ def attrition_by_manager(spark: SparkSession, folder: str) -> DataFrame:
     return reports.attrition_by_manager(staged_employees(spark, folder))
 
 
+def absence_by_manager(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.absence_by_manager(roster(spark, folder))
+
+
+def controlled_pay_equity(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.controlled_pay_equity(roster(spark, folder))
+
+
+def org_chart_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct and indirect reports of every manager."""
+    return hierarchy.org_chart_rollup(roster(spark, folder))
+
+
 # ---------------------------------------------------------------- dashboard
 
 def dashboard(spark: SparkSession, folder: str, cohort: cohorts.Cohort | None = None) -> DataFrame:
@@ -328,6 +345,22 @@ def canonical_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return csv_io.read_csv_text(spark, target, ROSTER_COLUMNS)
 
 
+def employee_csv_load(spark: SparkSession, path: str) -> DataFrame:
+    """Employees from the header CSV files in ``path``, written as a typed table. Records
+    that don't fit are written to ``employees_set_aside`` with their text."""
+    records = csv_io.read_csv_records(spark, path, ROSTER_COLUMNS)
+    typed, set_aside = ingest.type_csv_records(records)
+    ws = tables.Workspace(spark)
+    ws.publish(set_aside, "employees_set_aside")
+    return ws.publish(typed, "employees_loaded")
+
+
+def employee_job_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's dated history of department, position, salary and status, written as a table."""
+    typed, _ = typed_and_quarantined(spark, folder, impute=False)
+    return tables.Workspace(spark).publish(history.employee_job_history(typed), "employee_job_history")
+
+
 # ---------------------------------------------------------------- statistics
 
 def describe_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -557,6 +590,11 @@ def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_marts(tables.Workspace(spark), roster(spark, folder))
 
 
+def refresh_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The attrition mart per department before and after merging the landed extract."""
+    return refresh.compare_marts(tables.Workspace(spark), roster(spark, folder), roster_upsert(spark, folder))
+
+
 def workforce_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Nightly run over the landed extract, the roster and the manifest."""
     shared_dir(spark)

@@ -16,6 +16,9 @@ _FRAGMENTS = {
     "/*DASHBOARD_VIEW*/": "dashboard_view",
     "/*TYPED_EXTRACT*/": "typed_extract",
     "/*INGESTED_EXTRACT*/": "extract_ingest",
+    "/*QUALITY_GATE*/": "quality_gate",
+    "/*ATTRITION_MART*/": "attrition_mart",
+    "/*MERGED_ROSTER*/": "roster_upsert",
 }
 # Fragments that are building blocks only, not jobs of their own.
 _FRAGMENT_ONLY = {"dashboard_view", "typed_extract"}

@@ -125,6 +125,31 @@ def type_extract(raw: DataFrame, impute: bool = True) -> tuple[DataFrame, DataFr
     return clean, quarantine
 
 
+def type_csv_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed employee rows and records set aside, from ``read_csv_records``.
+
+    A record is set aside whole, with its file, its text and the columns at fault, if it
+    has more or fewer than 29 values (no columns at fault then) or a value that doesn't
+    fit its column. Dates are yyyy-MM-dd or month/day/year. Blank values become NULL and
+    everything else in a text is kept.
+    """
+    def typed(name):
+        value, dtype = text.blank_to_null(F.col("values")[name]), ROSTER_TYPES[name]
+        if isinstance(dtype, T.DateType):
+            return dates.parse_flexible_date(value)
+        if isinstance(dtype, T.DoubleType):
+            return F.when(value == "NaN", F.lit(float("nan"))).otherwise(numbers.parse_double(value))
+        parse = _parser(name)
+        return parse(value) if parse else value
+
+    rows = records.select("file", "text", "values", *[typed(n).alias(n) for n in ROSTER_COLUMNS])
+    bad = F.filter(F.array(*[F.when((F.col("values")[n] != "") & F.col(n).isNull(), F.lit(n)) for n in ROSTER_COLUMNS]),
+                   lambda name: name.isNotNull())
+    rows = rows.withColumn("bad_columns", bad)
+    fits = F.col("values").isNotNull() & (F.size("bad_columns") == 0)
+    return rows.where(fits).select(*ROSTER_COLUMNS), rows.where(~fits).select("file", "text", "bad_columns")
+
+
 def latest_records(typed: DataFrame) -> DataFrame:
     """Per EmpID, the line with the latest extracted_at (ties: greatest
     source_file, then line_number), in the 29 canonical columns.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffline.functions import dates, numbers
+from staffline.functions import dates, numbers, text
 
 # Fields that reporting depends on, with the names of their NULL counts.
 CRITICAL_FIELDS = [
@@ -202,3 +202,35 @@ def quality_gate(roster: DataFrame, as_of=dates.DEFAULT_AS_OF, expected=None,
                .when(F.col("check_name") == "salary_outliers", F.lit("REVIEW"))
                .otherwise(F.lit("FAIL")))
     return stacked.select("check_name", "failing_rows", verdict.alias("verdict"))
+
+
+# What the data dictionary allows: listed values of text columns, ranges of numbers.
+ACCEPTED_VALUES = {
+    "Sex": ["M", "F"],
+    "MaritalDesc": ["Single", "Married", "Divorced", "Widowed", "Separated"],
+    "HispanicLatino": ["Yes", "No"],
+    "EmploymentStatus": ["Active", "Voluntarily Terminated", "Terminated for Cause"],
+    "Department": ["Production", "IT/IS", "Sales", "Software Engineering", "Admin Offices", "Executive Office"],
+    "RecruitmentSource": ["Indeed", "LinkedIn", "Google Search", "Employee Referral", "Diversity Job Fair",
+                          "CareerBuilder", "Website", "Other"],
+    "PerformanceScore": ["Exceeds", "Fully Meets", "Needs Improvement", "PIP"],
+}
+ACCEPTED_RANGES = {"FromDiversityJobFairID": (0, 1), "EngagementSurvey": (1, 5), "EmpSatisfaction": (1, 5)}
+
+
+def check_accepted_values(roster: DataFrame, values=ACCEPTED_VALUES, ranges=ACCEPTED_RANGES) -> DataFrame:
+    """Every value outside the dictionary, with the number of rows that have it.
+
+    Texts are compared without outer white space. Numbers out of range, NaN among
+    them, share one row for each column. NULL is accepted everywhere.
+    """
+    faults = []
+    for name, accepted in values.items():
+        value = text.strip_whitespace(name)
+        faults.append(F.when(~value.isin(accepted), F.struct(F.lit(name).alias("column_name"), value.alias("value"))))
+    for name, (low, high) in ranges.items():
+        # NaN is greater than every number in Spark, so it is out of range.
+        faults.append(F.when(~F.col(name).between(low, high),
+                             F.struct(F.lit(name).alias("column_name"), F.lit("out of range").alias("value"))))
+    return (roster.select(F.explode(F.filter(F.array(*faults), lambda f: f.isNotNull())).alias("f"))
+            .groupBy("f.column_name", "f.value").agg(F.count("*").alias("row_count")))

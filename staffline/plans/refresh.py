@@ -29,23 +29,54 @@ def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def refresh_marts(ws: Workspace, roster: DataFrame, as_of=dates.DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild and publish staging, then the two marts built from the
-    published staging rows; return each relation's row count.
+def refresh_marts(ws: Workspace, roster: DataFrame, as_of=dates.DEFAULT_AS_OF, ready: bool | None = None) -> DataFrame:
+    """Rebuild staging, then the two marts from the stored staging rows, and publish all
+    three if no data check fails; return each relation's row count and whether it was published.
 
-    Each relation is written as a new version and only then exposed under
-    its name, so readers switch from the old version to the complete new
-    one, never to a half-written table.
+    ``ready`` says whether the checks have passed, if they have been run already. Every
+    relation is written as a new version first, so readers switch from a complete one to
+    the next. If a check fails, all names keep showing what they did.
     """
-    stg = ws.publish(staging.stage_employees(roster, as_of), STAGING_VIEW)
-    att = ws.publish(marts.attrition_mart(stg), ATTRITION_VIEW)
-    comp = ws.publish(marts.compensation_mart(stg), COMPENSATION_VIEW)
-    return _row_counts(ws.spark, {STAGING_VIEW: stg, ATTRITION_VIEW: att, COMPENSATION_VIEW: comp})
+    if ready is None:
+        ready = quality.quality_gate(roster, as_of=as_of).where("verdict = 'FAIL'").isEmpty()
+    read = ws.spark.read.parquet
+    paths = {STAGING_VIEW: ws.write(staging.stage_employees(roster, as_of), STAGING_VIEW)}
+    paths[ATTRITION_VIEW] = ws.write(marts.attrition_mart(read(paths[STAGING_VIEW])), ATTRITION_VIEW)
+    paths[COMPENSATION_VIEW] = ws.write(marts.compensation_mart(read(paths[STAGING_VIEW])), COMPENSATION_VIEW)
+    if ready:
+        for name, path in paths.items():
+            ws.expose(path, name)
+    return _row_counts(ws.spark, {name: read(path) for name, path in paths.items()}).withColumn("published", F.lit(ready))
+
+
+def compare_marts(ws: Workspace, before: DataFrame, after: DataFrame, as_of=dates.DEFAULT_AS_OF) -> DataFrame:
+    """The attrition mart per department of two rosters, and the change between them.
+
+    Both marts are published under names of their own. A second session, which knows
+    nothing but these names, makes the comparison.
+    """
+    reader = ws.spark.newSession()
+    marts_read = []
+    for side, roster in (("before", before), ("after", after)):
+        name = f"attrition_{side}_merge"
+        ws.publish(marts.attrition_mart(staging.stage_employees(roster, as_of)), name)
+        marts_read.append(reader.table(name).select(
+            F.col("department").alias(f"department_{side}"), F.col("total_headcount").alias(f"headcount_{side}"),
+            F.col("total_terminations").alias(f"terminations_{side}"), F.col("attrition_rate_pct").alias(f"attrition_pct_{side}")))
+    old, new = marts_read
+    joined = old.join(new, old["department_before"].eqNullSafe(new["department_after"]), "full_outer")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("headcount_before", "headcount_after", "terminations_before", "terminations_after")]
+    change = F.round(F.col("attrition_pct_after") - F.col("attrition_pct_before"), 1)
+    report = joined.select(F.coalesce("department_before", "department_after").alias("department"), *counts,
+                           "attrition_pct_before", "attrition_pct_after", change.alias("attrition_change_points"))
+    path = Workspace(reader, ws.root).write(report, "refresh_change_report")
+    return ws.spark.read.parquet(path)
 
 
 def workforce_refresh(ws: Workspace, raw_extract: DataFrame, roster: DataFrame,
                       manifest: DataFrame, as_of=dates.DEFAULT_AS_OF) -> DataFrame:
-    """Nightly run: reconcile, type, merge, gate, and publish only on a pass.
+    """Nightly run: reconcile, type, merge, gate, and publish only if every check
+    passes and every file has all the lines that its sender announced.
 
     Every intermediate result is written as its own table version before
     the next stage reads it, so a run that fails midway can simply be run
@@ -67,10 +98,10 @@ def workforce_refresh(ws: Workspace, raw_extract: DataFrame, roster: DataFrame,
               typed.count(), quarantine.count(), merged.count(),
               gate.where(F.col("verdict") == "FAIL").count())
     files_failing, typed_n, quarantined_n, roster_n, failed = counts
-    published = failed == 0
+    published = failed == 0 and files_failing == 0
     mart_counts = {name: 0 for name in REPORTING_VIEWS}
     if published:
-        for row in refresh_marts(ws, merged, as_of).collect():
+        for row in refresh_marts(ws, merged, as_of, ready=True).collect():
             mart_counts[row["view_name"]] = row["row_count"]
     rows = [("typed_lines", typed_n), ("quarantined_lines", quarantined_n),
             ("files_failing_reconciliation", files_failing), ("roster_rows", roster_n),

@@ -304,3 +304,55 @@ def tenure_cohort_retention(roster: DataFrame, as_of=dates.DEFAULT_AS_OF,
             .agg(*aggs)
             .select("hire_year", "hires", *outs)
             .orderBy("hire_year"))
+
+
+def absence_by_manager(roster: DataFrame) -> DataFrame:
+    """Mean absences of each manager's active team against what its mix of
+    departments would lead one to expect.
+
+    A team's expected value is the mean of its members' department norms. Rows are
+    reduced to (manager, department) sums before they meet the norms.
+    """
+    active = F.lower(text.strip_whitespace("EmploymentStatus")) == "active"
+    counted = roster.where(active & F.col("Absences").isNotNull())
+    teams = (counted.groupBy("ManagerID", text.strip_whitespace("Department").alias("department"))
+             .agg(F.count("*").alias("members"), F.sum("Absences").alias("absences")))
+    norms = teams.groupBy(F.col("department").alias("norm_department")).agg(
+        (F.sum("absences") / F.sum("members")).alias("norm"))
+    sums = (teams.where("ManagerID is not null").join(norms, F.col("department").eqNullSafe(F.col("norm_department")))
+            .groupBy("ManagerID").agg(F.sum("members").alias("team_size"), F.sum("absences").alias("absences"),
+                                      F.sum(F.col("members") * F.col("norm")).alias("expected")))
+    means = sums.select("ManagerID", "team_size", (F.col("absences") / F.col("team_size")).alias("avg_absences"),
+                        (F.col("expected") / F.col("team_size")).alias("expected_absences"))
+    return means.withColumn("absence_ratio", F.try_divide("avg_absences", "expected_absences"))
+
+
+def controlled_pay_equity(roster: DataFrame, as_of=dates.DEFAULT_AS_OF, threshold: float = 5.0) -> DataFrame:
+    """Gender pay gap per department and position, raw and for equal service.
+
+    For the controlled gap each woman is compared with the mean salary of the men of her
+    department and position with as many full years of service; women without such
+    men are left out. The sums per year of service say all that is needed, so no two
+    persons are ever joined. ``review`` marks gaps over ``threshold`` percent.
+    """
+    sex = F.upper(text.strip_whitespace("Sex"))
+    service = F.floor(dates.days_between("DateofHire", dates.as_date(as_of)) / 365)
+    rows = roster.where(F.lower(text.strip_whitespace("EmploymentStatus")) == "active").select(
+        text.strip_whitespace("Department").alias("department"), text.strip_whitespace("Position").alias("job_title"),
+        service.alias("service"), F.when(sex == "F", F.col("Salary")).alias("woman"), F.when(sex == "M", F.col("Salary")).alias("man"))
+    years = (rows.dropna(subset=["department", "job_title", "service"]).where("woman is not null or man is not null")
+             .groupBy("department", "job_title", "service")
+             .agg(F.count("woman").alias("women"), F.count("man").alias("men"),
+                  F.coalesce(F.sum("woman"), F.lit(0)).cast("double").alias("women_pay"),
+                  F.coalesce(F.sum("man"), F.lit(0)).cast("double").alias("men_pay")))
+    both = (F.col("women") > 0) & (F.col("men") > 0)
+    roles = years.groupBy("department", "job_title").agg(
+        *[F.sum(c).alias(c) for c in ("women", "men", "women_pay", "men_pay")],
+        F.sum(F.when(both, F.col("women")).otherwise(0)).alias("compared_women"),
+        F.sum(F.when(both, F.col("women_pay"))).alias("compared_pay"),
+        F.sum(F.when(both, F.col("men_pay") / F.col("men") * F.col("women"))).alias("equal_pay"))
+    women_mean, men_mean = (F.try_divide(F.col(f"{who}_pay"), F.col(who)) for who in ("women", "men"))
+    gap = F.try_divide(100 * (F.col("equal_pay") - F.col("compared_pay")), F.col("compared_pay"))
+    return roles.select("department", "job_title", "women", "men", "compared_women",
+                        F.round(F.try_divide(100 * (men_mean - women_mean), women_mean), 2).alias("raw_gap_pct"),
+                        F.round(gap, 2).alias("controlled_gap_pct"), F.coalesce(gap > threshold, F.lit(False)).alias("review"))

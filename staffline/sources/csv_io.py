@@ -47,3 +47,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     elif infer:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def read_csv_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Every record of a header CSV folder: its file, its text as it stands there, and
+    ``values``, its columns by position as text, or NULL if it has more or fewer values.
+
+    Values may hold line breaks, so a file is read by one task; many files are read
+    side by side. Quotes inside values are doubled and backslashes mean nothing.
+    """
+    options = {"escape": '"', "multiLine": "true", "columnNameOfCorruptRecord": "_text", "mode": "PERMISSIVE"}
+    # No record has the two values asked for here but the shortest ones, so Spark hands over the text of all others.
+    whole = (spark.read.schema("_a string, _b string, _text string").options(header=True, **options).csv(path)
+             .select(F.col("_metadata.file_path").alias("file"),
+                     F.coalesce("_text", F.to_csv(F.struct("_a", "_b"), {"escape": '"'})).alias("text")))
+    fields = ", ".join(f"`{c}` string" for c in columns)
+    parsed = whole.withColumn("p", F.from_csv("text", f"{fields}, _text string", options))
+    values = F.struct(*[F.col("p")[c].alias(c) for c in columns])
+    return parsed.select("file", "text", F.when(F.col("p._text").isNull(), values).alias("values"))

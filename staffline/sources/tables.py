@@ -44,8 +44,9 @@ class Workspace:
     Every publish writes a new version folder, so a reader of the previous
     version is never disturbed and a failed write leaves no half table
     behind: the relation name only moves to the new version once Spark has
-    committed it. Old versions are kept; cleaning them up is an operations
-    decision, not the job's.
+    committed it. Names are views in the catalog, so every session on it finds
+    them; with a metastore that several applications share, these too. Old
+    versions are kept; cleaning them up is an operations decision, not the job's.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -68,13 +69,16 @@ class Workspace:
         writer.parquet(target)
         return target
 
+    def expose(self, path: str, name: str) -> None:
+        """Let relation ``name`` show the complete version at ``path`` from now on."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+
     def publish(self, df: DataFrame, name: str, view: str | None = None) -> DataFrame:
-        """Write ``df`` and expose the written copy as temporary view ``view``.
+        """Write ``df`` and expose the written copy as relation ``view``.
 
         Returns the written table read back, so later steps start from the
         stored rows rather than recomputing the plan.
         """
         target = self.write(df, name)
-        stored = self.spark.read.parquet(target)
-        stored.createOrReplaceTempView(view or name)
-        return stored
+        self.expose(target, view or name)
+        return self.spark.read.parquet(target)
