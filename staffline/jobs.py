@@ -8,6 +8,8 @@ the work, and publish results where the job's purpose is to write a table.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from staffline.operators import cohort as cohorts
 from pyspark.ml import PipelineModel
 
 from staffline.functions import dates as date_fns
-from staffline.plans import (hierarchy, history, ingest, marts, metrics, quality, refresh, reports, risk,
+from staffline.plans import (forecast, hierarchy, history, ingest, marts, metrics, quality, refresh, reports, risk,
                              scenarios as scen, staging, stats)
 from staffline.schema import ROSTER_COLUMNS
 from staffline.session import apply_job_settings, shared_dir
@@ -408,40 +410,48 @@ def _report_columns() -> tuple:
             date_fns.tenure_years("DateofHire", "DateofTermination").alias("TenureRaw"))
 
 
-_FITTED: dict[str, tuple[PipelineModel, str]] = {}
+_FITTED: dict[str, PipelineModel] = {}
 
 
-def risk_model(spark: SparkSession, folder: str, settings: risk.ModelSettings = risk.ModelSettings()):
-    """The fitted attrition model for this roster and its saved code lists.
+def _saved_model(spark: SparkSession, folder: str, name: str, settings: risk.ModelSettings, learning_rows):
+    """The model fitted on ``learning_rows(roster, codes)``, its category codes and its folder.
 
-    The model and the category codes are saved under the workspace, keyed
-    by a content fingerprint of the roster and the settings. A job that
-    finds them loads them; only the first job on new data fits. Returns
-    (model, codes DataFrame, model folder).
+    Model and codes are saved under the workspace, keyed by the roster's files and the
+    settings, so only the first job on new data fits and the others read no roster to find
+    them. The codes are written last: where they are complete, so is the model. A saved
+    model that can't be read is an error, not a reason to fit anew.
     """
-    data = roster(spark, folder)
-    key = f"{risk.data_fingerprint(data)}-{settings.trees}-{settings.learning_rate}-" \
-          f"{settings.depth}-{settings.subsample}-{settings.seed}-" \
-          f"{risk.TRAINING_PARTITIONS}-{risk.FEATURES_VERSION}"
-    ws = tables.Workspace(spark)
-    model_dir = ws.path("models", "attrition_risk", key)
-    if key in _FITTED:
-        model, model_dir = _FITTED[key]
-        return model, spark.read.parquet(f"{model_dir}/codes"), model_dir
-    try:
-        model = PipelineModel.load(f"{model_dir}/model")
-        codes = spark.read.parquet(f"{model_dir}/codes")
-    except Exception:
+    version, size = tables.data_version(spark, tables.table_path(folder, ROSTER))
+    settings = settings.sized_for(size)
+    key = "-".join(map(str, [version, *dataclasses.astuple(settings), date_fns.DEFAULT_AS_OF, risk.FEATURES_VERSION]))
+    place = tables.Workspace(spark).path("models", name, key)
+    if not tables.exists(spark, f"{place}/codes/_SUCCESS"):
         shared_dir(spark)
-        codes_df = risk.category_codes(cohorts.dashboard_view(data))
-        codes_df.write.mode("overwrite").parquet(f"{model_dir}/codes")
-        codes = spark.read.parquet(f"{model_dir}/codes")
-        features = risk.risk_features(data, codes).checkpoint()
-        model = risk.train(features, settings)
-        model.write().overwrite().save(f"{model_dir}/model")
-        model = PipelineModel.load(f"{model_dir}/model")
-    _FITTED[key] = (model, model_dir)
-    return model, codes, model_dir
+        data = roster(spark, folder)
+        codes = risk.category_codes(cohorts.dashboard_view(data)).checkpoint()
+        model = risk.train(learning_rows(data, codes).checkpoint(), settings)
+        model.write().overwrite().save(f"{place}/model")
+        codes.write.mode("overwrite").parquet(f"{place}/codes")
+    if place not in _FITTED:
+        _FITTED[place] = PipelineModel.load(f"{place}/model")
+    return _FITTED[place], spark.read.parquet(f"{place}/codes"), place
+
+
+def risk_model(spark: SparkSession, folder: str, settings: risk.ModelSettings = risk.ModelSettings()):
+    """The attrition model of this roster, its category codes and its folder."""
+    return _saved_model(spark, folder, "attrition_risk", settings, risk.risk_features)
+
+
+def attrition_forecast_backtest(spark: SparkSession, folder: str, cutoff=forecast.CUTOFF) -> DataFrame:
+    """Everyone employed on ``cutoff`` with the forecast of leaving within a year, and
+    whether they did. The tested year's ROC-AUC is written to ``leave_forecast_auc``."""
+    model, codes, place = _saved_model(spark, folder, f"leave_forecast_{cutoff}", risk.ModelSettings(),
+                                       lambda data, codes: forecast.learning_rows(data, codes, cutoff))
+    ws = tables.Workspace(spark)
+    scored = ws.publish(forecast.forecast(model, roster(spark, folder), codes, cutoff), "leave_forecast")
+    auc = risk.roc_auc(scored, label="LeftWithinYear")
+    ws.publish(spark.createDataFrame([(str(cutoff), float(auc), place)], "cutoff string, roc_auc double, model string"), "leave_forecast_auc")
+    return scored
 
 
 def risk_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffline.session import shared_dir
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -86,7 +88,7 @@ def box_stats(df: DataFrame, group: Column, value: Column | str) -> DataFrame:
     """Quartiles (linear interpolation), whiskers at the furthest values
     within 1.5 IQR, and the count of values outside them, per group.
 
-    Quartiles are exact and memory-bounded (``exact_quantiles``); the
+    Quartiles are exact (``exact_quantiles``); the
     whiskers and outliers are then read from (group, value, count) rows, so
     a hot group costs its distinct values, not its rows.
     """
@@ -94,7 +96,7 @@ def box_stats(df: DataFrame, group: Column, value: Column | str) -> DataFrame:
     rows = (df.select(group.alias("grp"), v.alias("_v"))
             .where(F.col("grp").isNotNull() & F.col("_v").isNotNull()))
     pairs = rows.groupBy("grp", "_v").agg(F.count(F.lit(1)).alias("_w"))
-    quart = exact_quantiles(rows, "grp", "_v", [0.25, 0.5, 0.75]).select(
+    quart = exact_quantiles(pairs, "grp", "_v", [0.25, 0.5, 0.75], weight="_w").select(
         "grp", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     fences = quart.select("grp", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),
                           (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_uf"))
@@ -126,74 +128,45 @@ def approx_quantiles(df: DataFrame, group: Column, value: Column | str,
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probabilities,
-                    accuracy: int | None = None, max_bracket_rows: int = 100000) -> DataFrame:
-    """Exact quantiles by linear interpolation at position p*(n-1), per group,
-    in memory bounded by ``accuracy`` rather than by the group's size.
-
-    1. A quantile sketch (``percentile_approx``, rank error at most
-       n/accuracy) brackets each target: the sketch values at p -/+ 3/accuracy
-       lie below rank floor(p*(n-1)) and above the rank after it whenever
-       the group has at least ``accuracy`` values. Smaller groups use their
-       whole range as the bracket, which then holds fewer than ``accuracy``
-       values.
-    2. One aggregation counts the rows below each bracket exactly.
-    3. Only the distinct values inside a bracket (about 6n/accuracy rows'
-       worth) are ranked, with a running count per (group, probability),
-       to read off the values at ranks floor(h) and floor(h)+1, h = p*(n-1).
-
-    Without an explicit ``accuracy`` it is chosen from the row count so
-    that a bracket holds at most about ``max_bracket_rows`` rows (between
-    10^4 and 10^7, the sketch's own memory bound).
+                    weight: str | None = None, slices: int | None = None) -> DataFrame:
+    """Exact quantiles by linear interpolation at position p*(n-1), per group.
+
+    The distinct values are sorted into slices of about equal size, whatever groups
+    they belong to. Counts per slice tell which slices hold the ranks asked for, and only
+    in these are values numbered. So no task receives more than a slice, even of a
+    group with nearly all rows. ``weight`` says how often a row's value occurs, once by
+    default. The slices lie in the shared checkpoint folder; Spark chooses their number
+    unless ``slices`` is given.
 
     Returns (group, n, q0, q1, ...), one column per probability.
     """
-    probs = [float(p) for p in probabilities]
-    rows = (df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
-            .where(F.col("_v").isNotNull()))
-    if accuracy is None:
-        total = rows.count()
-        accuracy = int(min(10 ** 7, max(10 ** 4, math.ceil(6 * total / max_bracket_rows))))
-    margin = 3.0 / accuracy
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    sketch = rows.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", lows, accuracy).alias("_lo"),
-        F.percentile_approx("_v", highs, accuracy).alias("_hi"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    small = F.col("_n") < accuracy
-    sketch = (sketch.withColumn("_lo", F.when(small, F.array_repeat(F.col("_min"), len(probs)))
-                                .otherwise(F.col("_lo")))
-              .withColumn("_hi", F.when(small, F.array_repeat(F.col("_max"), len(probs)))
-                          .otherwise(F.col("_hi"))))
-    targets = sketch.select(
-        "_g", "_n",
-        F.explode(F.arrays_zip(F.array(*[F.lit(i) for i in range(len(probs))]).alias("i"),
-                               F.array(*[F.lit(p) for p in probs]).alias("p"),
-                               F.col("_lo").alias("lo"), F.col("_hi").alias("hi"))).alias("t"))
-    targets = targets.select("_g", "_n", F.col("t.i").alias("_i"), F.col("t.p").alias("_p"),
-                             F.col("t.lo").alias("_lo"), F.col("t.hi").alias("_hi"),
-                             F.floor(F.col("t.p") * (F.col("_n") - 1)).cast("bigint").alias("_k"))
-    # targets has one row per (group, probability); adaptive execution
-    # broadcasts it once measured, otherwise its skew handling splits a hot group.
-    joined = rows.join(targets, "_g")
-    below = (joined.groupBy("_g", "_i")
-             .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below")))
-    inside = (joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-              .groupBy("_g", "_i", "_v").agg(F.count(F.lit(1)).alias("_w")))
-    order = Window.partitionBy("_g", "_i").orderBy("_v")
-    ranked = (inside.join(below, ["_g", "_i"])
-              .withColumn("_end", F.col("_below") + F.sum("_w").over(order))
-              .withColumn("_start", F.col("_end") - F.col("_w")))
-    hits = ranked.join(targets.select("_g", "_i", "_p", "_n", "_k"), ["_g", "_i"])
-    # the value holding rank k, and the one holding rank k + 1 (equal on ties)
-    at_k = F.when((F.col("_start") <= F.col("_k")) & (F.col("_k") < F.col("_end")), F.col("_v"))
-    at_k1 = F.when((F.col("_start") <= F.col("_k") + 1) & (F.col("_k") + 1 < F.col("_end")), F.col("_v"))
-    picked = hits.groupBy("_g", "_i", "_p", "_n", "_k").agg(F.min(at_k).alias("_a"), F.min(at_k1).alias("_b"))
-    frac = F.col("_p") * (F.col("_n") - 1) - F.col("_k")
-    value_at = (F.when(F.col("_b").isNull() | (frac == 0), F.col("_a"))
-                .otherwise(F.col("_a") + frac * (F.col("_b") - F.col("_a"))))
-    wide = picked.groupBy("_g", "_n").agg(
-        *[F.max(F.when(F.col("_i") == i, value_at)).alias(f"q{i}") for i in range(len(probs))])
-    return wide.select(F.col("_g").alias(group), F.col("_n").alias("n"),
-                       *[f"q{i}" for i in range(len(probs))])
+    shared_dir(df.sparkSession)
+    times = F.col(weight) if weight else F.lit(1)
+    counts = (df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"), times.alias("_w"))
+              .where("_g is not null and _v is not null").groupBy("_g", "_v").agg(F.sum("_w").alias("_w")))
+    ranged = counts.repartitionByRange(*([slices] if slices else []), "_g", "_v")
+    values = ranged.withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+    whole, so_far = Window.partitionBy("_g"), Window.partitionBy("_g").orderBy("_slice")
+    held = (values.groupBy("_g", "_slice").agg(F.sum("_w").alias("_w"))
+            .select("_g", "_slice", F.sum("_w").over(whole).alias("n"),
+                    F.sum("_w").over(so_far).alias("_stop"), (F.sum("_w").over(so_far) - F.col("_w")).alias("_start")))
+    wanted = []
+    for i, p in enumerate(float(p) for p in probabilities):
+        low = F.floor(F.lit(p) * (F.col("n") - 1))
+        wanted += [F.struct(F.lit(i).alias("i"), F.lit(0).alias("upper"), low.alias("rank")),
+                   F.struct(F.lit(i).alias("i"), F.lit(1).alias("upper"), F.least(low + 1, F.col("n") - 1).alias("rank"))]
+    held = (held.withColumn("_wanted", F.filter(F.array(*wanted), lambda r: (r["rank"] >= F.col("_start")) & (r["rank"] < F.col("_stop"))))
+            .where("size(_wanted) > 0"))
+
+    inside = Window.partitionBy("_g", "_slice").orderBy("_v")
+    numbered = values.join(held, ["_g", "_slice"]).withColumn("_to", F.col("_start") + F.sum("_w").over(inside))
+    found = numbered.select("_g", "n", "_v", F.inline(F.filter(
+        "_wanted", lambda r: (r["rank"] < F.col("_to")) & (r["rank"] >= F.col("_to") - F.col("_w")))))
+
+    def quantile(i: int, p: float):
+        low, high = (F.max(F.when((F.col("i") == i) & (F.col("upper") == u), F.col("_v"))) for u in (0, 1))
+        position = F.lit(p) * (F.col("n") - 1)
+        return (low + (position - F.floor(position)) * (high - low)).alias(f"q{i}")
+
+    return found.groupBy("_g", "n").agg(*[quantile(i, float(p)) for i, p in enumerate(probabilities)]).withColumnRenamed("_g", group)

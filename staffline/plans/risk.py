@@ -8,9 +8,8 @@ only model parameters and category code lists ever reach the driver.
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -38,20 +37,28 @@ LABEL = "IsTerminated"
 MAX_INLINE_CODES = 10000
 
 
-# Changing the layout or the way features are made changes the model.
-TRAINING_PARTITIONS = 8
+# Changing the way features are made changes the model.
 FEATURES_VERSION = 2
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Gradient-boosted trees: 200 trees, rate 0.05, depth 4, 80% row samples."""
+    """Gradient-boosted trees: 200 trees, rate 0.05, depth 4, 80% row samples.
+
+    ``partitions`` is how many tasks share the training rows. It decides which rows are
+    sampled, so it is part of what makes a model.
+    """
 
     trees: int = 200
     learning_rate: float = 0.05
     depth: int = 4
     subsample: float = 0.8
     seed: int = 42
+    partitions: int = 8
+
+    def sized_for(self, size: int) -> ModelSettings:
+        """These settings with a training task for every 32 MB of a larger table."""
+        return replace(self, partitions=max(self.partitions, size >> 25))
 
     def estimator(self) -> Pipeline:
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -149,7 +156,7 @@ def risk_features(roster: DataFrame, codes: DataFrame | None = None,
                       label.alias(LABEL), *keep)
 
 
-def training_layout(features: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+def training_layout(features: DataFrame, partitions: int) -> DataFrame:
     """Lay training rows out by their content in a fixed number of partitions.
 
     Boosting samples rows by partition and position, so the same rows in the same
@@ -161,14 +168,14 @@ def training_layout(features: DataFrame, partitions: int = TRAINING_PARTITIONS)
 
 
 def train(features: DataFrame, settings: ModelSettings = ModelSettings(),
-          partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
+          partitions: int | None = None) -> PipelineModel:
     """Fit the assembler and boosted trees on every feature row.
 
     The training rows are kept in memory (with disk as overflow) for the
-    many passes boosting makes over them. ``partitions`` is part of what makes a
-    model: fits side by side take fewer, a very large roster more.
+    many passes boosting makes over them. Fits side by side take fewer ``partitions``
+    than the settings say.
     """
-    data = training_layout(features, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    data = training_layout(features, partitions or settings.partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return settings.estimator().fit(data)
     finally:
@@ -244,13 +251,6 @@ def feature_importance(model: PipelineModel, spark: SparkSession) -> DataFrame:
             .orderBy(F.col("importance").desc(), F.col("feature")))
 
 
-def data_fingerprint(df: DataFrame) -> str:
-    """Content hash of a table: row count and an order-free sum of row hashes."""
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
-    return hashlib.sha1(f"{row['n']}:{row['h']}".encode()).hexdigest()[:16]
-
-
 # ---------------------------------------------------------------- summaries of scored rows
 # ``scored`` rows carry the stripped EmploymentStatus and Department next to
 # RiskScore and RiskLabel.

@@ -26,8 +26,8 @@ def describe_columns(df: DataFrame) -> DataFrame:
 
     Columns are unpivoted to (column, value). Sums, extremes and text
     frequencies come from distinct values with counts; exact quartiles come
-    from ``exact_quantiles``, whose memory is bounded by its sketch size, so
-    an all-distinct column such as an id never lands whole in one task.
+    from ``exact_quantiles``, which sorts them in slices, so an all-distinct column
+    such as an id never lands whole in one task.
     """
     fields = df.schema.fields
     measured = [f for f in fields if _kind(f.dataType) != "text"]
@@ -49,7 +49,7 @@ def describe_columns(df: DataFrame) -> DataFrame:
             F.sum("w").alias("count"),
             F.sum(wx).alias("_sx"),
             F.min("x").alias("min"), F.max("x").alias("max"))
-        quartiles = distributions.exact_quantiles(values, "column_name", "x", [0.25, 0.5, 0.75]) \
+        quartiles = distributions.exact_quantiles(counted, "column_name", "x", [0.25, 0.5, 0.75], weight="w") \
             .select("column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
         # The deviation comes from a second, centred pass over the distinct
         # values, which avoids the cancellation of a one-pass sum of squares.

@@ -62,6 +62,7 @@ def read_csv_records(spark: SparkSession, path: str, columns: list[str]) -> Data
              .select(F.col("_metadata.file_path").alias("file"),
                      F.coalesce("_text", F.to_csv(F.struct("_a", "_b"), {"escape": '"'})).alias("text")))
     fields = ", ".join(f"`{c}` string" for c in columns)
-    parsed = whole.withColumn("p", F.from_csv("text", f"{fields}, _text string", options))
+    # Exploding the one result keeps Spark from parsing the text again for every column.
+    parsed = whole.select("file", "text", F.explode(F.array(F.from_csv("text", f"{fields}, _text string", options))).alias("p"))
     values = F.struct(*[F.col("p")[c].alias(c) for c in columns])
     return parsed.select("file", "text", F.when(F.col("p._text").isNull(), values).alias("values"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -18,6 +19,27 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any storage Spark can read."""
+    system, place = _file_system(spark, path)
+    return system.exists(place)
+
+
+def data_version(spark: SparkSession, path: str) -> tuple[str, int]:
+    """A key that changes when the files of a table do, and their size in bytes. Reads no data."""
+    system, place = _file_system(spark, path)
+    files, found = system.listFiles(place, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16], sum(size for _, size, _ in found)
+
+
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
     """The canonical employee roster (29 typed columns)."""
     return spark.read.schema(ROSTER_SCHEMA).parquet(path)

@@ -132,9 +132,9 @@ def test_held_out_auc(spark, sf_small):
     assert 0.70 <= auc <= 1.0
 
 
-@pytest.mark.parametrize("accuracy", [50, None])
-def test_exact_quantiles_match_brute_force(spark, accuracy):
-    """Group sizes around the sketch threshold, heavy ties and unique values."""
+@pytest.mark.parametrize("slices", [1, 7, 50, None])
+def test_exact_quantiles_match_brute_force(spark, slices):
+    """Groups within one slice and over many, heavy ties and unique values."""
     import random
     rng = random.Random(7)
     sizes = {"one": 1, "four": 4, "six": 6, "t49": 49, "t50": 50, "t51": 51, "t120": 120, "t999": 999}
@@ -144,7 +144,7 @@ def test_exact_quantiles_match_brute_force(spark, accuracy):
         rows += [(g, float(rng.randint(0, spread))) for _ in range(n)]
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in distributions.exact_quantiles(df, "g", "v", probs, accuracy=accuracy).collect()}
+    got = {r["g"]: r for r in distributions.exact_quantiles(df, "g", "v", probs, slices=slices).collect()}
     for g in sizes:
         values = np.array([v for gg, v in rows if gg == g])
         assert got[g]["n"] == len(values)
