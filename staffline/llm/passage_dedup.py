@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -260,25 +261,27 @@ def _read_spans(batches):
 
 def _keep(batches):
     """Every text without its spans."""
+    span_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
     for batch in batches:
-        ids, texts = batch.column("id"), batch.column("text")
+        texts, spans = batch.column("text"), batch.column("spans")
+        cuts, found = spans.offsets.to_pylist(), spans.values
+        starts, stops, crcs = (found.field(name).to_numpy() for name in ("start", "stop", "crc"))
         removed, kept = [], []
-        for at, text in enumerate(texts):
+        for text, low, high in zip(texts, cuts, cuts[1:]):
             text, joined = text.as_py(), []
-            for span in sorted(batch.column("spans")[at].as_py() or [], key=lambda s: s["start"]):
-                start, stop = span["start"], span["stop"]
-                if zlib.crc32(text[start:stop]) != span["crc"]:
+            order = np.argsort(starts[low:high]) + low if high > low else []
+            for start, stop, crc in ((int(starts[at]), int(stops[at]), crcs[at]) for at in order):
+                if zlib.crc32(text[start:stop]) != crc:
                     continue
                 if joined and start <= joined[-1]["stop"]:
                     joined[-1]["stop"] = max(stop, joined[-1]["stop"])
                 else:
                     joined.append({"start": start, "stop": stop})
-            edges = [0, *(edge for span in joined for edge in (span["start"], span["stop"])), len(text)]
             removed.append(joined)
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-        span_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+            edges = [0, *(edge for span in joined for edge in (span["start"], span["stop"])), len(text)]
+            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])) if joined else text)
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array([len(t) for t in texts.to_pylist()], pa.int64()), pa.array(removed, span_type), pa.array(kept, pa.binary())],
+            [batch.column("id"), pc.binary_length(texts).cast(pa.int64()), pa.array(removed, span_type), pa.array(kept, pa.binary())],
             ["id", "n_bytes", "spans", "kept"])
 
 
