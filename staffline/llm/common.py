@@ -35,7 +35,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 class WordHashes(dict):
     """Stable 64-bit hashes of words, remembered up to ``limit`` words."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 100_000):
         super().__init__()
         self.limit = limit
 

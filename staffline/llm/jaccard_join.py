@@ -150,7 +150,7 @@ def _batch(schema: str, **columns: pa.Array) -> pa.RecordBatch:
         [name for name, _ in fields])
 
 
-def _sets(similarity: Similarity, parts: int, waiting: int = 1_000_000):
+def _sets(similarity: Similarity, parts: int, waiting: int = 200_000):
     """Each row's set, and the keys of every set that is new to the task."""
     def run(batches):
         hashes, seen, held, size = WordHashes(), set(), [], 0
