@@ -327,6 +327,12 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.load_reconciliation(manifest(spark, folder), extract(spark, folder))
 
 
+def resend_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of extract lines that were lost or can't be typed, with their sender."""
+    raw = extract(spark, folder)
+    return ingest.resend_request(manifest(spark, folder), raw, ingest.type_extract(raw, impute=False)[1])
+
+
 def extract_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.column_profile(extract(spark, folder))
 

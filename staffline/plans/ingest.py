@@ -3,7 +3,7 @@ merging into the roster, reconciliation and inspection."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -196,6 +196,31 @@ def load_reconciliation(manifest: DataFrame, raw: DataFrame) -> DataFrame:
         .otherwise(F.lit("FAIL")).alias("status"))
 
 
+def resend_request(manifest: DataFrame, landed: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Runs of lines that senders must deliver again: ``lost`` ones, announced but not
+    landed, and ``rejected`` ones, landed but not typed.
+
+    Announced lines are 2 to ``expected_rows`` + 1. Gaps are read off the lines that did
+    land, between the header and the line after the last one, so that a file that is missing
+    whole costs two rows, not one for each of its lines.
+    """
+    last = F.col("expected_rows") + 1
+    present = (landed.select("source_file", "line_number").join(manifest.select("source_file", "expected_rows"), "source_file")
+               .where((F.col("line_number") >= 2) & (F.col("line_number") <= last)).select("source_file", "line_number").distinct())
+    ends = manifest.select("source_file", F.explode(F.array(F.lit(1).cast("long"), last + 1)).alias("line_number"))
+    in_file = Window.partitionBy("source_file").orderBy("line_number")
+    lost = (present.unionByName(ends).withColumn("next", F.lead("line_number").over(in_file)).where("next > line_number + 1")
+            .select("source_file", (F.col("line_number") + 1).alias("first_line"), (F.col("next") - 1).alias("last_line"),
+                    F.lit("lost").alias("reason")))
+    rejected = (quarantine.select("source_file", "line_number").distinct()
+                .withColumn("run", F.col("line_number") - F.row_number().over(in_file)).groupBy("source_file", "run")
+                .agg(F.min("line_number").alias("first_line"), F.max("line_number").alias("last_line"))
+                .select("source_file", "first_line", "last_line", F.lit("rejected").alias("reason")))
+    return (lost.unionByName(rejected).join(manifest.select("source_file", "sender_system"), "source_file", "left")
+            .select("source_file", "first_line", "last_line", (F.col("last_line") - F.col("first_line") + 1).alias("line_count"),
+                    "reason", "sender_system"))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Type, non-NULL count and NULL count of every column, from one aggregation."""
     fields = df.schema.fields

@@ -99,3 +99,13 @@ def test_csv_round_trip_keeps_spaces(spark):
     assert back["1"]["Employee_Name"] == " Jo Doe" and back["1"]["Position"] == " Lead "
     assert back["1"]["TermReason"] == "no-call, no-show" and back["1"]["DateofHire"] == "2015-01-01"
     assert back["2"]["Salary"] == "70000.50" and back["2"]["EngagementSurvey"] == ""
+
+
+def test_resend_request_lists_missing_files_and_unlisted_ones(spark):
+    manifest = spark.createDataFrame([("gone", 4, "a"), ("part", 6, "b"), ("none", 0, "c")],
+                                     "source_file string, expected_rows long, sender_system string")
+    landed = spark.createDataFrame([("part", n) for n in (1, 3, 3, 4, 7, 9)] + [("new", 5), ("new", 6)], "source_file string, line_number long")
+    bad = landed.where("source_file = 'new' or line_number in (4, 9)")
+    assert sorted(map(tuple, ingest.resend_request(manifest, landed, bad).collect()), key=repr) == sorted([
+        ("gone", 2, 5, 4, "lost", "a"), ("part", 2, 2, 1, "lost", "b"), ("part", 5, 6, 2, "lost", "b"),
+        ("part", 4, 4, 1, "rejected", "b"), ("part", 9, 9, 1, "rejected", "b"), ("new", 5, 6, 2, "rejected", None)], key=repr)
