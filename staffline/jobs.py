@@ -207,6 +207,10 @@ def controlled_pay_equity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.controlled_pay_equity(roster(spark, folder))
 
 
+def monthly_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_headcount(roster(spark, folder))
+
+
 def org_chart_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Direct and indirect reports of every manager."""
     return hierarchy.org_chart_rollup(roster(spark, folder))

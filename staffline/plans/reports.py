@@ -356,3 +356,32 @@ def controlled_pay_equity(roster: DataFrame, as_of=dates.DEFAULT_AS_OF, threshol
     return roles.select("department", "job_title", "women", "men", "compared_women",
                         F.round(F.try_divide(100 * (men_mean - women_mean), women_mean), 2).alias("raw_gap_pct"),
                         F.round(gap, 2).alias("controlled_gap_pct"), F.coalesce(gap > threshold, F.lit(False)).alias("review"))
+
+
+def monthly_headcount(roster: DataFrame, as_of=dates.DEFAULT_AS_OF) -> DataFrame:
+    """Joiners, leavers, headcount and yearly turnover per department and month, from its
+    first hire to the last month that ended before ``as_of``, quiet months included.
+
+    Rows shrink to monthly sums first; headcounts are running totals of these. Rows that
+    end before they start are left out. Turnover is the leavers of twelve months in percent of
+    their mean closing headcount, NULL until there are twelve months.
+    """
+    hired, left = F.col("DateofHire"), F.col("DateofTermination")
+    moves = (roster.where(hired.isNotNull() & (left.isNull() | (left >= hired)))
+             .select(text.strip_whitespace("Department").alias("department"), F.inline(F.array(
+                 F.struct(F.trunc(hired, "month").alias("month"), F.lit(1).alias("joined"), F.lit(0).alias("gone")),
+                 F.struct(F.trunc(left, "month").alias("month"), F.lit(0).alias("joined"), F.lit(1).alias("gone")))))
+             .where("month is not null").groupBy("department", "month").agg(F.sum("joined").alias("joined"), F.sum("gone").alias("gone")))
+    last = F.add_months(F.trunc(dates.as_date(as_of), "month"), -1)
+    quiet = (moves.groupBy("department").agg(F.min("month").alias("first")).where(F.col("first") <= last)
+             .select("department", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month"),
+                     F.lit(0).alias("joined"), F.lit(0).alias("gone")))
+    months = (moves.where(F.col("month") <= last).unionByName(quiet).groupBy("department", "month")
+              .agg(F.sum("joined").alias("joiners"), F.sum("gone").alias("leavers")))
+    in_order = Window.partitionBy("department").orderBy("month")
+    year = in_order.rowsBetween(-11, 0)
+    closing = months.withColumn("closing_headcount", F.sum(F.col("joiners") - F.col("leavers")).over(in_order))
+    turnover = F.try_divide(100 * F.sum("leavers").over(year), F.avg("closing_headcount").over(year))
+    return closing.select("department", "month", (F.col("closing_headcount") - F.col("joiners") + F.col("leavers")).alias("opening_headcount"),
+                          "joiners", "leavers", "closing_headcount",
+                          F.when(F.count("*").over(year) == 12, turnover).alias("turnover_12m_pct"))
