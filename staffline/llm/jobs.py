@@ -78,7 +78,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's mean log score under the word pairs of all other documents."""
+    """Every document's mean log score under the runs of up to three words of all other documents."""
     return ngram_scores.backoff_scores(table(spark, folder, "documents"))
 
 
