@@ -20,6 +20,7 @@ from staffline.llm.common import MULTIPLIER, WordHashes, mix, runs, shingle_hash
 BACKOFF = 0.4
 UNSEEN = 0.5  # occurrences granted to a word that no other document has
 UNIT_BYTES = 8 << 20  # text that is counted and scored in one go
+SPARE_BITS = 20  # by which keys are longer than the corpus's size: one unseen run in millions passes for a seen one
 ASKED_SCHEMA = "unit long, part long, keys binary, times binary"
 TOTALS_SCHEMA = "unit long, part long, totals binary"
 SUMS_SCHEMA = "id long, n_words long, n_pairs long, n_single long, log_sum double"
@@ -41,22 +42,22 @@ def _words(texts: pa.ChunkedArray, hashes: WordHashes) -> tuple[np.ndarray, np.n
     return np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found])
 
 
-def _runs_of_words(words: np.ndarray, rows: np.ndarray, order: int) -> np.ndarray:
+def _runs_of_words(words: np.ndarray, rows: np.ndarray, order: int, bits: int) -> np.ndarray:
     """One line for each length up to ``order``: the key of the run that ends at each
-    word, 0 where the row has too few words before it."""
+    word, 0 where the row has too few words before it. Only the first ``bits`` are set."""
     keys = np.zeros((order, len(words)), np.uint64)
     for length in range(1, min(order, len(words)) + 1):
         inside = rows[length - 1:] == rows[:len(rows) - length + 1]
         keys[length - 1, length - 1:] = np.where(inside, shingle_hashes(words, length), np.uint64(0))
-    return keys
+    return keys & ~np.uint64((1 << 64 - bits) - 1)
 
 
-def _asked(order: int, parts: int):
+def _asked(order: int, bits: int, parts: int):
     """Each unit's distinct keys and their counts, cut for the parts of the keys' range."""
     def run(batches):
         hashes = WordHashes()
         for unit in runs(batches, "unit"):
-            keys, times = np.unique(_runs_of_words(*_words(unit.column("text"), hashes), order), return_counts=True)
+            keys, times = np.unique(_runs_of_words(*_words(unit.column("text"), hashes), order, bits), return_counts=True)
             part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
             rows = [(int(part[low]), _packed(np.diff(keys[low:high], prepend=np.uint64(0))), _packed(times[low:high]))
@@ -89,7 +90,7 @@ def _own(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return counts[place]
 
 
-def _sums(order: int):
+def _sums(order: int, bits: int):
     """Sums of logs for each document of a unit. Words scored by their own frequency are
     counted, because the size of the corpus isn't known yet."""
     def run(unit: pa.Table, answers: pa.Table) -> pa.Table:
@@ -98,7 +99,7 @@ def _sums(order: int):
         owner, logs = document[rows], np.zeros(len(words))
         pairs = single = np.zeros(len(words), bool)
         if len(words):
-            keys = _runs_of_words(words, rows, order)
+            keys = _runs_of_words(words, rows, order, bits)
             totals = np.concatenate([_unpacked(t.as_py()) for t in answers.sort_by("part").column("totals")]).view(np.int64)
             place = np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
             others = [totals[p] - _own(k, owner) for p, k in zip(place, keys)]
@@ -129,12 +130,13 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     rows = rows.where("id is not null")
-    parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // UNIT_BYTES
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts, bits = 1 + size // UNIT_BYTES, min(64, size.bit_length() + SPARE_BITS)
     units = rows.withColumn("unit", F.pmod(F.xxhash64("id"), F.lit(parts))).repartition(parts, "unit")
-    answers = (units.sortWithinPartitions("unit").mapInArrow(_asked(order, parts), ASKED_SCHEMA)
+    answers = (units.sortWithinPartitions("unit").mapInArrow(_asked(order, bits, parts), ASKED_SCHEMA)
                .repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_totals, TOTALS_SCHEMA)
                .repartition(parts, "unit"))
-    sums = stored(units.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(_sums(order), SUMS_SCHEMA),
+    sums = stored(units.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(_sums(order, bits), SUMS_SCHEMA),
                   "backoff-sums")
     corpus = max(sums.agg(F.sum("n_words")).first()[0] or 0, 1)
     mean = (F.col("log_sum") - F.col("n_single") * F.log(F.lit(float(corpus)))) / F.col("n_pairs")
