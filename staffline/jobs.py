@@ -17,8 +17,8 @@ from staffline.operators import cohort as cohorts
 from pyspark.ml import PipelineModel
 
 from staffline.functions import dates as date_fns
-from staffline.plans import (forecast, hierarchy, history, ingest, marts, metrics, quality, refresh, reports, risk,
-                             scenarios as scen, staging, stats)
+from staffline.plans import (drivers, forecast, hierarchy, history, identity, ingest, marts, metrics, quality, refresh,
+                             reports, risk, scenarios as scen, sharing, staging, stats)
 from staffline.schema import ROSTER_COLUMNS
 from staffline.session import apply_job_settings, shared_dir
 from staffline.sources import csv_io, tables
@@ -373,6 +373,23 @@ def employee_job_history(spark: SparkSession, folder: str) -> DataFrame:
     return tables.Workspace(spark).publish(history.employee_job_history(typed), "employee_job_history")
 
 
+# ---------------------------------------------------------------- people and privacy
+
+def duplicate_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee ids of people who hold several."""
+    shared_dir(spark)
+    return identity.duplicate_people(roster(spark, folder))
+
+
+def shareable_roster(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The roster without anyone who could be singled out, written as a table. How many
+    rows were withheld is written to ``shareable_roster_withheld``."""
+    data, ws = roster(spark, folder), tables.Workspace(spark)
+    shared = ws.publish(sharing.shareable_roster(data, k), "shareable_roster")
+    ws.publish(spark.createDataFrame([(k, data.count() - shared.count())], "k int, withheld_rows long"), "shareable_roster_withheld")
+    return shared
+
+
 # ---------------------------------------------------------------- statistics
 
 def describe_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,18 +469,29 @@ def risk_model(spark: SparkSession, folder: str, settings: risk.ModelSettings =
     return _saved_model(spark, folder, "attrition_risk", settings, risk.risk_features)
 
 
+def _leave_forecast(spark: SparkSession, folder: str, cutoff, keep: tuple = ()):
+    """The forecast for everyone employed on ``cutoff``, and the folder of its model."""
+    model, codes, place = _saved_model(spark, folder, f"leave_forecast_{cutoff}", risk.ModelSettings(),
+                                       lambda data, codes: forecast.learning_rows(data, codes, cutoff))
+    return forecast.forecast(model, roster(spark, folder), codes, cutoff, keep), place
+
+
 def attrition_forecast_backtest(spark: SparkSession, folder: str, cutoff=forecast.CUTOFF) -> DataFrame:
     """Everyone employed on ``cutoff`` with the forecast of leaving within a year, and
     whether they did. The tested year's ROC-AUC is written to ``leave_forecast_auc``."""
-    model, codes, place = _saved_model(spark, folder, f"leave_forecast_{cutoff}", risk.ModelSettings(),
-                                       lambda data, codes: forecast.learning_rows(data, codes, cutoff))
+    found, place = _leave_forecast(spark, folder, cutoff)
     ws = tables.Workspace(spark)
-    scored = ws.publish(forecast.forecast(model, roster(spark, folder), codes, cutoff), "leave_forecast")
+    scored = ws.publish(found, "leave_forecast")
     auc = risk.roc_auc(scored, label="LeftWithinYear")
     ws.publish(spark.createDataFrame([(str(cutoff), float(auc), place)], "cutoff string, roc_auc double, model string"), "leave_forecast_auc")
     return scored
 
 
+def forecast_fairness_audit(spark: SparkSession, folder: str, cutoff=forecast.CUTOFF) -> DataFrame:
+    """Whether the leave forecast is as good, and as high, for every sex, race, marital status and age."""
+    return forecast.fairness_audit(_leave_forecast(spark, folder, cutoff, forecast.personal_groups(cutoff))[0])
+
+
 def risk_features(spark: SparkSession, folder: str) -> DataFrame:
     """Model features and label for every roster row, codes from the roster."""
     return risk.risk_features(roster(spark, folder)).select("EmpID", *risk.FEATURES, risk.LABEL)
@@ -548,6 +576,24 @@ def rescore_scenario(spark: SparkSession, folder: str) -> DataFrame:
                                            "SimulatedRisk", "RiskDelta")
 
 
+def raise_budget_plan(spark: SparkSession, folder: str, pct: float = 10.0, budget: float | None = None) -> DataFrame:
+    """The raises that lower attrition risk most per dollar within ``budget``, 1% of the
+    active payroll by default; written as a table."""
+    model, codes, _ = risk_model(spark, folder)
+    feats = scen.active_only(risk.risk_features(roster(spark, folder), codes, keep=_report_columns()))
+    if budget is None:
+        budget = float(feats.agg(F.sum("SalaryAmount")).first()[0] or 0) / 100
+    plan = scen.raise_budget_plan(scen.rescore_scenario(model, feats, pct), pct, budget)
+    return tables.Workspace(spark).publish(plan, "raise_budget_plan")
+
+
+def risk_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each model feature raises or lowers every active employee's risk."""
+    model, codes, _ = risk_model(spark, folder)
+    feats = risk.risk_features(roster(spark, folder), codes, keep=("EmploymentStatus",))
+    return drivers.risk_drivers(model, scen.active_only(feats))
+
+
 def pay_scenario_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed scenario scored in one job; one result row each, written."""
     model, codes, _ = risk_model(spark, folder)

@@ -4,11 +4,12 @@ summarise the change in attrition risk and its cost."""
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions import labels
 from staffline.plans import risk
+from staffline.session import shared_dir
 
 REPLACEMENT_COST = 15000.0
 HISTOGRAM_BINS = 25
@@ -143,3 +144,31 @@ def score_scenarios(model: PipelineModel, features: DataFrame, scenarios: DataFr
         cost.alias("raise_cost"),
         savings.alias("replacement_savings"),
         (savings - cost).alias("net_value"))
+
+
+def raise_budget_plan(rescored: DataFrame, pct: float, budget: float) -> DataFrame:
+    """Raises of ``pct`` percent for those whose risk falls most per dollar, until the
+    next one would exceed ``budget``.
+
+    ``rescored`` comes from ``rescore_scenario`` with the same raise and carries
+    ``SalaryAmount``. Candidates are sorted over all tasks. Each task adds up its own part of
+    the order, starting from what the parts before it cost.
+    """
+    shared_dir(rescored.sparkSession)
+    salary = F.col("SalaryAmount").cast("double")
+    cut = F.round(-F.col("RiskDelta"), 1)
+    offers = (rescored.where((salary > 0) & (cut > 0)).withColumn("raise_cost", salary * pct / 100).where("raise_cost > 0")
+              .groupBy("EmpID").agg(F.min(F.struct(
+                  (-cut / F.col("raise_cost")).alias("order"), F.col("SalaryAmount").alias("Salary"), "Department",
+                  "raise_cost", cut.alias("risk_reduction"))).alias("offer")).select("EmpID", "offer.*"))
+    order = ["order", "EmpID"]
+    placed = offers.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = placed.groupBy("part").agg(F.sum("raise_cost").alias("cost"), F.count("*").alias("raises"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("cost", "raises")])
+    inside = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (placed.join(parts.where(F.col("cost_before") <= budget), "part")
+            .withColumn("total_cost", F.col("cost_before") + F.sum("raise_cost").over(inside))
+            .withColumn("plan_rank", F.col("raises_before") + F.count("*").over(inside))
+            .where(F.col("total_cost") <= budget)
+            .select("plan_rank", "EmpID", "Department", "Salary", "raise_cost", "risk_reduction", "total_cost"))
