@@ -4,8 +4,8 @@ All shingles have one global order, that of their hashes, which is cut into
 fragments. Two sets that are similar enough differ in fewer shingles than there
 are fragments, so they agree on a certain number of whole fragments. A set that has
 fewer in common with all others together has no link, as where documents only quote
-the same passage. The rest that share a fragment form a group in which every link
-must lie. Inside a group the overlaps of all pairs
+the same passage. The rest that share one of their rarer fragments form a group in
+which every link must lie. Inside a group the overlaps of all pairs
 are counted fragment by fragment and summed per pair, and those that reach the
 similarity are links. Identical sets count as one throughout.
 """
@@ -28,8 +28,8 @@ from staffline.llm.components import connected_components
 
 SIZE_RATIO = 1.4  # sets whose sizes lie in one such step share their fragments
 TEXT_BYTES = 32 << 20  # text whose keys are compared in one go
-SENT_SCHEMA = "part int, id long, n_shingles long, node long, agreed int, keys binary, nodes binary, firsts binary"
-SETS_SCHEMA = "id long, n_shingles long, node long, agreed int, key long, first long"
+SENT_SCHEMA = "part int, id long, n_shingles long, node long, agreed int, keys binary, nodes binary, known boolean"
+SETS_SCHEMA = "id long, n_shingles long, node long, agreed int, key long"
 LINKS_SCHEMA = "node long, root long, links long"
 
 
@@ -126,23 +126,21 @@ def _packed(sets: list[tuple[int, np.ndarray]], parts: int):
     order, start, end = _groups(keys, nodes)
     place = np.arange(len(keys))
     known = (place != start) & (place != end)
-    firsts, rest = nodes[order[start[known]]], np.sort(order[~known])
-    known = order[known]
-    rows = [(number % parts, keys[known[low:low + 65536]], nodes[known[low:low + 65536]], firsts[low:low + 65536])
+    rest, known = np.sort(order[~known]), order[known]
+    rows = [(number % parts, keys[known[low:low + 65536]], nodes[known[low:low + 65536]], True)
             for number, low in enumerate(range(0, len(known), 65536))]
     part = (((keys[rest].view(np.uint64) >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int32)
     by_part = np.argsort(part, kind="stable")
     cuts = np.flatnonzero(np.diff(part[by_part])) + 1
-    rows += [(part[group[0]], keys[rest[group]], nodes[rest[group]], None) for group in np.split(by_part, cuts)]
-    numbers, *columns = zip(*rows)
-    return _batch(SENT_SCHEMA, part=pa.array(numbers, pa.int32()), **{
-        name: pa.array([None if c is None else c.tobytes() for c in column], pa.binary())
-        for name, column in zip(["keys", "nodes", "firsts"], columns)})
+    rows += [(part[group[0]], keys[rest[group]], nodes[rest[group]], False) for group in np.split(by_part, cuts)]
+    numbers, *columns, shared = zip(*rows)
+    return _batch(SENT_SCHEMA, part=pa.array(numbers, pa.int32()), known=pa.array(shared), **{
+        name: pa.array([c.tobytes() for c in column], pa.binary()) for name, column in zip(["keys", "nodes"], columns)})
 
 
 def _batch(schema: str, **columns: pa.Array) -> pa.RecordBatch:
     """A record batch of ``schema``; columns that aren't given are null."""
-    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_()}
     fields = [field.split() for field in schema.split(", ")]
     count = len(next(iter(columns.values())))
     return pa.RecordBatch.from_arrays(
@@ -182,26 +180,26 @@ def _longs(column: pa.ChunkedArray) -> np.ndarray:
 
 def _shared(batches):
     """The rows' sets as they are, and every key that several sets have, with each
-    of these sets and the first one."""
-    def found(keys, nodes, firsts):
+    of these sets."""
+    def found(keys, nodes):
         for low in range(0, len(keys), 100_000):
             part = slice(low, low + 100_000)
-            yield _batch(SETS_SCHEMA, key=pa.array(keys[part]), node=pa.array(nodes[part]), first=pa.array(firsts[part]))
+            yield _batch(SETS_SCHEMA, key=pa.array(keys[part]), node=pa.array(nodes[part]))
 
     for unit in runs(batches, "part"):
         sets = unit.filter(pc.is_null(unit.column("keys"))).select(["id", "n_shingles", "node", "agreed"])
         for batch in sets.to_batches():
             yield _batch(SETS_SCHEMA, **dict(zip(batch.schema.names, batch.columns)))
         unit = unit.filter(pc.is_valid(unit.column("keys")))
-        known, unit = (unit.filter(test(unit.column("firsts"))) for test in (pc.is_valid, pc.is_null))
+        known, unit = unit.filter(unit.column("known")), unit.filter(pc.invert(unit.column("known")))
         if known.num_rows:
-            yield from found(*(_longs(known.column(c)) for c in ("keys", "nodes", "firsts")))
+            yield from found(*(_longs(known.column(c)) for c in ("keys", "nodes")))
         if unit.num_rows:
             keys, nodes = _longs(unit.column("keys")), _longs(unit.column("nodes"))
             order, start, end = _groups(keys, nodes)
             keys, nodes = keys[order], nodes[order]
             several = nodes[start] != nodes[end]
-            yield from found(keys[several], nodes[several], nodes[start[several]])
+            yield from found(keys[several], nodes[several])
 
 
 def overlaps(sets: list[np.ndarray], fragment: int = 4096) -> np.ndarray:
@@ -268,11 +266,31 @@ def _links(similarity: Similarity):
     return run
 
 
-def _able(shared: DataFrame, least: DataFrame, name: str) -> DataFrame:
+def _able(keys: DataFrame, least: DataFrame) -> DataFrame:
     """The sets that share as many keys with others as a link takes (``agreed`` in
-    ``least``), with these keys and the first set that has each."""
-    found = shared.groupBy("node").agg(F.collect_set("key").alias("keys"), F.collect_set("first").alias("firsts"))
-    return stored(found.join(least, "node").where("size(keys) >= agreed"), name)
+    ``least``), with the columns of these keys, rarest first."""
+    found = keys.groupBy("node").agg(F.sort_array(F.collect_set(F.struct(*[c for c in keys.columns if c != "node"]))).alias("keys"))
+    return found.join(least, "node").where("size(keys) >= agreed")
+
+
+def candidate_groups(shared: DataFrame, least: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the sets that may have links, all of which lie inside
+    a component.
+
+    ``shared`` has every ``key`` that several sets have, with each ``node`` that has it.
+    Linked sets have ``agreed`` keys in common, so if each leaves out all but one of as
+    many of its most frequent keys, they still share one. What very many texts quote
+    is left out that way, and does not tie them into one large group.
+    """
+    able = stored(_able(shared, least), "able")
+    # Once more without the keys that only sets without links had in common with others.
+    keys = able.select(F.explode("keys.key").alias("key"), "node")
+    frequent = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    able = _able(keys.join(frequent, "key").select("sets", "key", "node"), least)
+    rare = stored(able.select(F.explode(F.slice("keys.key", F.lit(1), F.size("keys") - F.col("agreed") + 1)).alias("key"), "node"),
+                  "candidates")
+    firsts = rare.groupBy("key").agg(F.min("node").alias("first"))
+    return connected_components(rare.join(firsts, "key").select(F.col("first").alias("a"), F.col("node").alias("b")), "groups")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -294,17 +312,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES
     found = stored(rows.mapInArrow(_sets(similarity, parts), SENT_SCHEMA).repartition("part").sortWithinPartitions("part")
                    .mapInArrow(_shared, SETS_SCHEMA), "shingle-sets")
-    sets, shared = found.where("key is null"), found.where("key is not null").select("key", "node", "first")
+    sets, shared = found.where("key is null"), found.where("key is not null").select("key", "node")
 
-    able = _able(shared, sets.where("agreed is not null").groupBy("node").agg(F.min("agreed").alias("agreed")), "able")
-    # Once more without the keys that only sets without links had in common with others.
-    keys = able.select(F.explode("keys").alias("key"), "node")
-    firsts = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    able = _able(keys.join(firsts, "key"), able.select("node", "agreed"), "candidates")
-    groups = connected_components(able.select(F.explode("firsts").alias("a"), F.col("node").alias("b")), "groups")
+    groups = candidate_groups(shared, sets.where("agreed is not null").groupBy("node").agg(F.min("agreed").alias("agreed")))
 
     texts = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.max("n_shingles").alias("size"))
-    members = stored(groups.join(able.select("node"), "node").join(texts, "node"), "members")
+    members = stored(groups.join(texts, "node"), "members")
     # Blocks hold about as many sets as asked, and fewer of long documents.
     count = F.ceil(F.greatest(F.count("*") / block, F.sum("size") / (2000 * block))).cast("int")
     blocks = members.groupBy("component").agg(F.count("*").alias("sets"), count.alias("blocks")).where("sets > 1")

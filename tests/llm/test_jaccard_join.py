@@ -8,7 +8,7 @@ import pytest
 
 from staffline.llm.common import WordHashes
 from staffline.llm.components import connected_components
-from staffline.llm.jaccard_join import Similarity, fragment_keys, near_duplicates, overlaps, shingle_set
+from staffline.llm.jaccard_join import Similarity, candidate_groups, fragment_keys, near_duplicates, overlaps, shingle_set
 
 
 def brute_force(rows, width, percent):
@@ -71,6 +71,19 @@ def test_sets_that_only_quote_a_passage_are_no_candidates():
             assert np.intersect1d(keys, others).size < least
 
 
+def test_a_common_passage_does_not_tie_copies_into_one_group(spark):
+    draw, similarity = np.random.default_rng(5), Similarity(5, 80)
+    passage, keys, least = draw.integers(0, 2 ** 64, 40, dtype=np.uint64), [], []
+    for pair in range(12):
+        text = np.concatenate([passage, draw.integers(0, 2 ** 64, 360, dtype=np.uint64)])
+        for copy in range(2):
+            found, agreed = fragment_keys(np.unique(text[:400 - copy]), similarity)
+            keys += [(int(key), 2 * pair + copy) for key in found]
+            least.append((2 * pair + copy, agreed))
+    groups = candidate_groups(spark.createDataFrame(keys, "key long, node long"), spark.createDataFrame(least, "node long, agreed int"))
+    assert {r["node"]: r["component"] for r in groups.collect()} == {node: node - node % 2 for node in range(24)}
+
+
 def test_overlaps_sum_over_fragments():
     draw = random.Random(4)
     sets = [np.unique(np.array(draw.sample(range(300), 80), np.uint64)) for _ in range(12)]
