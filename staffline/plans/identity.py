@@ -55,6 +55,7 @@ def duplicate_people(roster: DataFrame) -> DataFrame:
     groups = linked_groups(alike_names(people), "EmpID", "other")
     status = roster.groupBy(F.col("EmpID").alias("id")).agg(
         F.max(F.coalesce(labels.is_active_ci(strip_outer("EmploymentStatus")), F.lit(False)).cast("int")).alias("active"))
-    persons = groups.join(status, "id").groupBy("group").agg(F.count("*").alias("id_count"), F.sum("active").alias("active_ids"))
+    # A merge join at every size: the status of all employees is never sent around whole.
+    persons = groups.join(status.hint("merge"), "id").groupBy("group").agg(F.count("*").alias("id_count"), F.sum("active").alias("active_ids"))
     return groups.join(persons, "group").select(
         F.col("id").cast("bigint").alias("EmpID"), F.col("group").cast("bigint").alias("person_id"), "id_count", "active_ids")

@@ -28,6 +28,13 @@ def test_spellings_of_one_name(spark):
     assert people(spark, *rows, *rows[:3]) == {i: (1, 5, 4) for i in (1, 3, 4, 5, 9)}
 
 
+def test_status_of_all_employees_is_not_sent_around_whole(spark, tmp_path):
+    roster(spark, {"EmpID": 1}, {"EmpID": 2}).write.parquet(f"{tmp_path}/roster")
+    found = identity.duplicate_people(spark.read.parquet(f"{tmp_path}/roster"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 2
+
+
 def test_random_names_against_every_pair(spark):
     draw = random.Random(4)
     names = {i: "".join(draw.choice("ab") for _ in range(draw.randint(1, 9))) for i in range(1, 50)}
