@@ -292,12 +292,12 @@ def tenure_by_source(spark: SparkSession, folder: str) -> DataFrame:
 def typed_and_quarantined(spark: SparkSession, folder: str, impute: bool = True):
     """Parse the extract once and return (typed lines, quarantined lines).
 
-    The parsed lines are checkpointed to the shared folder, so both outputs
-    are cut from one stored copy: the raw text is parsed once, and a lost
-    executor re-reads the checkpoint instead of re-parsing the extract.
+    The parsed lines are written as a table, so both outputs are cut from one
+    stored copy: the raw text is parsed once, a lost executor reads the table again,
+    and compressed columns take a small part of the space that a checkpoint's rows do.
     """
-    shared_dir(spark)
-    parsed = ingest.parse_lines(ingest.distinct_lines(extract(spark, folder))).checkpoint()
+    parsed = ingest.parse_lines(ingest.distinct_lines(extract(spark, folder)))
+    parsed = spark.read.schema(parsed.schema).parquet(tables.Workspace(spark).write(parsed, "extract_parsed"))
     clean = parsed.where(F.size("bad_columns") == 0).drop("bad_columns")
     quarantine = parsed.where(F.size("bad_columns") > 0).select(
         "source_file", "line_number", "bad_columns")

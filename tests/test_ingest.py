@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import builders
+from staffline import jobs
 from staffline.plans import ingest
 from staffline.schema import ROSTER_COLUMNS
 from staffline.sources import csv_io
@@ -109,3 +110,11 @@ def test_resend_request_lists_missing_files_and_unlisted_ones(spark):
     assert sorted(map(tuple, ingest.resend_request(manifest, landed, bad).collect()), key=repr) == sorted([
         ("gone", 2, 5, 4, "lost", "a"), ("part", 2, 2, 1, "lost", "b"), ("part", 5, 6, 2, "lost", "b"),
         ("part", 4, 4, 1, "rejected", "b"), ("part", 9, 9, 1, "rejected", "b"), ("new", 5, 6, 2, "rejected", None)], key=repr)
+
+
+def test_parsed_lines_are_kept_in_columns(spark, tmp_path):
+    builders.extract(spark, {"line_number": 2}, {"line_number": 3, "Salary": "much"}).write.parquet(f"{tmp_path}/employee_extract.parquet")
+    typed, quarantine = jobs.typed_and_quarantined(spark, str(tmp_path), impute=False)
+    assert typed.inputFiles() and all(name.endswith(".parquet") for name in typed.inputFiles())
+    assert [r["line_number"] for r in typed.collect()] == [2]
+    assert [(r["line_number"], r["bad_columns"]) for r in quarantine.collect()] == [(3, ["Salary"])]
