@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.operators import cohort as cohorts
-from pyspark.ml import PipelineModel
 
 from staffline.functions import dates as date_fns
+from staffline.operators.boosting import BoostedTrees
 from staffline.plans import (drivers, forecast, hierarchy, history, identity, ingest, marts, metrics, quality, refresh,
                              reports, risk, scenarios as scen, sharing, staging, stats)
 from staffline.schema import ROSTER_COLUMNS
@@ -437,7 +437,7 @@ def _report_columns() -> tuple:
             date_fns.tenure_years("DateofHire", "DateofTermination").alias("TenureRaw"))
 
 
-_FITTED: dict[str, PipelineModel] = {}
+_FITTED: dict[str, BoostedTrees] = {}
 
 
 def _saved_model(spark: SparkSession, folder: str, name: str, settings: risk.ModelSettings, learning_rows):
@@ -448,8 +448,7 @@ def _saved_model(spark: SparkSession, folder: str, name: str, settings: risk.Mod
     them. The codes are written last: where they are complete, so is the model. A saved
     model that can't be read is an error, not a reason to fit anew.
     """
-    version, size = tables.data_version(spark, tables.table_path(folder, ROSTER))
-    settings = settings.sized_for(size)
+    version, _ = tables.data_version(spark, tables.table_path(folder, ROSTER))
     key = "-".join(map(str, [version, *dataclasses.astuple(settings), date_fns.DEFAULT_AS_OF, risk.FEATURES_VERSION]))
     place = tables.Workspace(spark).path("models", name, key)
     if not tables.exists(spark, f"{place}/codes/_SUCCESS"):
@@ -457,10 +456,10 @@ def _saved_model(spark: SparkSession, folder: str, name: str, settings: risk.Mod
         data = roster(spark, folder)
         codes = risk.category_codes(cohorts.dashboard_view(data)).checkpoint()
         model = risk.train(learning_rows(data, codes).checkpoint(), settings)
-        model.write().overwrite().save(f"{place}/model")
+        model.save(spark, f"{place}/model")
         codes.write.mode("overwrite").parquet(f"{place}/codes")
     if place not in _FITTED:
-        _FITTED[place] = PipelineModel.load(f"{place}/model")
+        _FITTED[place] = BoostedTrees.load(spark, f"{place}/model")
     return _FITTED[place], spark.read.parquet(f"{place}/codes"), place
 
 
@@ -550,7 +549,7 @@ def formatted_top_risk_report(spark: SparkSession, folder: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Latest extracted record per EmpID scored by the saved model and codes."""
     _, _, model_dir = risk_model(spark, folder)
-    model = PipelineModel.load(f"{model_dir}/model")
+    model = BoostedTrees.load(spark, f"{model_dir}/model")
     codes = spark.read.parquet(f"{model_dir}/codes")
     typed, _ = typed_and_quarantined(spark, folder)
     latest = ingest.latest_records(typed)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffline.operators.boosting import BoostedTrees
 from staffline.operators.distributions import exact_quantiles
 from staffline.plans import risk
 
@@ -29,7 +29,7 @@ def typical_values(features: DataFrame) -> dict[str, float]:
     return {name: value + 0.0 for name, value in usual.union(medians).collect()}
 
 
-def risk_drivers(model: PipelineModel, features: DataFrame) -> DataFrame:
+def risk_drivers(model: BoostedTrees, features: DataFrame) -> DataFrame:
     """Thirteen rows for each row of ``features``, one per model feature: its ``value``,
     the ``typical_value`` over all rows, and ``risk_effect``, by how many points the risk
     would fall if only this feature were typical. ``driver_rank`` 1 raises the risk most.
@@ -41,7 +41,7 @@ def risk_drivers(model: PipelineModel, features: DataFrame) -> DataFrame:
 
     def probability(rows: DataFrame, name: str) -> DataFrame:
         scored = model.transform(rows).withColumn(name, risk.probability_of_leaving(rows))
-        return scored.drop("features", "rawPrediction", "probability", "prediction")
+        return scored.drop("probability")
 
     scored = probability(features, "p")
     for name in risk.FEATURES:

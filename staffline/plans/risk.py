@@ -1,27 +1,25 @@
 """Attrition-risk model: features, training, scoring, tiers and summaries.
 
 Features are plain columns of the dashboard view, category codes are small
-lookup tables, and the model is a Spark ML pipeline (vector assembler and
-gradient-boosted trees), so training and scoring run on the cluster and
+lookup tables, and the model is made of gradient-boosted trees
+(``operators.boosting``), so training and scoring run on the cluster and
 only model parameters and category code lists ever reach the driver.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from staffline.functions import dates, formatting, labels
+from staffline.operators import boosting
 from staffline.operators import cohort as cohorts
+from staffline.operators.boosting import BoostedTrees
+from staffline.session import shared_dir
 
 # Model inputs in the order the model sees them.
 FEATURES = [
@@ -37,35 +35,23 @@ LABEL = "IsTerminated"
 MAX_INLINE_CODES = 10000
 
 
-# Changing the way features are made changes the model.
-FEATURES_VERSION = 2
+# Changing the way features are made or trees are fitted changes the model.
+FEATURES_VERSION = 3
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Gradient-boosted trees: 200 trees, rate 0.05, depth 4, 80% row samples.
-
-    ``partitions`` is how many tasks share the training rows. It decides which rows are
-    sampled, so it is part of what makes a model.
-    """
+    """Gradient-boosted trees: 200 trees, rate 0.05, depth 4, 80% row samples."""
 
     trees: int = 200
     learning_rate: float = 0.05
     depth: int = 4
     subsample: float = 0.8
     seed: int = 42
-    partitions: int = 8
-
-    def sized_for(self, size: int) -> ModelSettings:
-        """These settings with a training task for every 32 MB of a larger table."""
-        return replace(self, partitions=max(self.partitions, size >> 25))
 
-    def estimator(self) -> Pipeline:
-        assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=self.trees,
-                            stepSize=self.learning_rate, maxDepth=self.depth,
-                            subsamplingRate=self.subsample, seed=self.seed)
-        return Pipeline(stages=[assembler, gbt])
+    def fit(self, features: DataFrame, **folds) -> list[BoostedTrees]:
+        return boosting.fit(features, FEATURES, LABEL, self.trees, self.learning_rate, self.depth,
+                            self.subsample, self.seed, **folds)
 
 
 def _label_text(column: str) -> Column:
@@ -156,34 +142,14 @@ def risk_features(roster: DataFrame, codes: DataFrame | None = None,
                       label.alias(LABEL), *keep)
 
 
-def training_layout(features: DataFrame, partitions: int) -> DataFrame:
-    """Lay training rows out by their content in a fixed number of partitions.
-
-    Boosting samples rows by partition and position, so the same rows in the same
-    layout give the same model, however the input was stored or read.
-    """
-    order = ["EmpID", *FEATURES, LABEL]
-    return (features.repartition(partitions, F.xxhash64(*[F.col(c) for c in order]))
-            .sortWithinPartitions(*order))
-
-
-def train(features: DataFrame, settings: ModelSettings = ModelSettings(),
-          partitions: int | None = None) -> PipelineModel:
-    """Fit the assembler and boosted trees on every feature row.
-
-    The training rows are kept in memory (with disk as overflow) for the
-    many passes boosting makes over them. Fits side by side take fewer ``partitions``
-    than the settings say.
-    """
-    data = training_layout(features, partitions or settings.partitions).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return settings.estimator().fit(data)
-    finally:
-        data.unpersist()
+def train(features: DataFrame, settings: ModelSettings = ModelSettings()) -> BoostedTrees:
+    """Fit the boosted trees on every feature row."""
+    shared_dir(features.sparkSession)
+    return settings.fit(features.select("EmpID", *FEATURES, LABEL))[0]
 
 
 def probability_of_leaving(scored: DataFrame) -> Column:
-    return vector_to_array("probability").getItem(1)
+    return F.col("probability")
 
 
 def risk_score(p: Column) -> Column:
@@ -191,12 +157,12 @@ def risk_score(p: Column) -> Column:
     return F.least(F.greatest(F.bround(p * F.lit(100.0), 1), F.lit(0.0)), F.lit(100.0))
 
 
-def score(model: PipelineModel, features: DataFrame, out: str = "RiskScore") -> DataFrame:
+def score(model: BoostedTrees, features: DataFrame, out: str = "RiskScore") -> DataFrame:
     """Append ``out`` (0-100 risk) to ``features``; the model's own output
-    columns are dropped so the same rows can be scored again."""
+    column is dropped so the same rows can be scored again."""
     scored = model.transform(features)
     return (scored.withColumn(out, risk_score(probability_of_leaving(scored)))
-            .drop("features", "rawPrediction", "probability", "prediction"))
+            .drop("probability"))
 
 
 def with_tier(scored: DataFrame, score_col: str = "RiskScore", out: str = "RiskLabel") -> DataFrame:
@@ -227,27 +193,25 @@ def cross_validated_auc(features: DataFrame, settings: ModelSettings = ModelSett
                         folds: int = 5) -> float:
     """Mean held-out ROC-AUC over the folds.
 
-    The fold assignment is checkpointed to the shared folder once; the
-    fold fits then run concurrently from driver threads, so the cluster
-    works on the independent fits side by side.
+    The fold assignment is checkpointed to the shared folder once. The models of all
+    folds are fitted side by side in the same passes over the rows, then tested
+    concurrently from driver threads.
     """
-    assigned = stratified_folds(features, folds, settings.seed).checkpoint()
+    assigned = stratified_folds(features, folds, settings.seed).select("EmpID", *FEATURES, LABEL, "fold").checkpoint()
+    models = settings.fit(assigned, fold="fold", folds=folds)
 
     def one(k: int) -> float:
-        model = train(assigned.where(F.col("fold") != k), settings, partitions=2)
-        held = model.transform(assigned.where(F.col("fold") == k))
-        return roc_auc(held.withColumn("_p", probability_of_leaving(held)), "_p")
+        held = models[k].transform(assigned.where(F.col("fold") == k))
+        return roc_auc(held, "probability")
 
     with ThreadPoolExecutor(max_workers=folds) as pool:
         aucs = list(pool.map(one, range(folds)))
     return sum(aucs) / len(aucs)
 
 
-def feature_importance(model: PipelineModel, spark: SparkSession) -> DataFrame:
+def feature_importance(model: BoostedTrees, spark: SparkSession) -> DataFrame:
     """Each feature's share of the trees' total impurity reduction."""
-    importances = model.stages[-1].featureImportances.toArray().tolist()
-    rows = [(name, float(v)) for name, v in zip(FEATURES, importances)]
-    return (spark.createDataFrame(rows, "feature string, importance double")
+    return (spark.createDataFrame(list(zip(FEATURES, model.importances)), "feature string, importance double")
             .orderBy(F.col("importance").desc(), F.col("feature")))
 
 

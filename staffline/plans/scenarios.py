@@ -3,11 +3,11 @@ summarise the change in attrition risk and its cost."""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions import labels
+from staffline.operators.boosting import BoostedTrees
 from staffline.plans import risk
 from staffline.session import shared_dir
 
@@ -35,7 +35,7 @@ def apply_raise(view: DataFrame, pct: float = 10.0, dept: str | None = None) ->
         F.when(target, salary * F.lit(1 + pct / 100.0)).otherwise(salary).alias("new_salary"))
 
 
-def rescore(model: PipelineModel, features: DataFrame, new_salary) -> DataFrame:
+def rescore(model: BoostedTrees, features: DataFrame, new_salary) -> DataFrame:
     """Score rows as they are (BaselineRisk) and with ``new_salary`` in place
     of Salary (SimulatedRisk), on the same rows with no join in between."""
     base = risk.score(model, features, "BaselineRisk")
@@ -45,7 +45,7 @@ def rescore(model: PipelineModel, features: DataFrame, new_salary) -> DataFrame:
             .withColumn("RiskDelta", F.col("SimulatedRisk") - F.col("BaselineRisk")))
 
 
-def rescore_scenario(model: PipelineModel, features: DataFrame, pct: float = 10.0,
+def rescore_scenario(model: BoostedTrees, features: DataFrame, pct: float = 10.0,
                      dept: str | None = None) -> DataFrame:
     """Baseline and simulated risk of every active row under one raise.
 
@@ -96,7 +96,7 @@ def scenario_top_improved(rescored: DataFrame, k: int = 10) -> DataFrame:
                     "BaselineRisk", "SimulatedRisk", "RiskDelta"))
 
 
-def score_scenarios(model: PipelineModel, features: DataFrame, scenarios: DataFrame,
+def score_scenarios(model: BoostedTrees, features: DataFrame, scenarios: DataFrame,
                     replacement_cost: float = REPLACEMENT_COST) -> DataFrame:
     """Score every listed scenario in one job.
 
