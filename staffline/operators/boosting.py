@@ -10,6 +10,7 @@ same rows give the same model however they are stored or spread.
 from __future__ import annotations
 
 import json
+import math
 import pickle
 from dataclasses import asdict, dataclass
 
@@ -23,10 +24,12 @@ from pyspark.sql import functions as F
 from staffline.operators.distributions import exact_quantiles
 
 BINS = 32
-BLOCK_ROWS = 1 << 14
+BLOCK_ROWS = 1 << 15
 # A row adds COUNT plus its residual in steps of 1 / STEPS, so one sum holds both exactly:
 # the residuals of a block stay below COUNT / 2.
-STEPS, COUNT = 1 << 14, 1 << 32
+STEPS, COUNT = 1 << 14, 1 << 33
+# Inputs are summed together as long as their bins have no more combinations than this.
+CELLS = 1 << 10
 # The cut of a node that isn't split: no bin lies above it.
 NO_CUT = 255
 
@@ -133,21 +136,53 @@ def _sampled(keys: np.ndarray, salt: int, share: float) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint32(16))) < share * 2 ** 32
 
 
-def _level_sums(blocks, level: int, recent: list, growing: list, salt: int, share: float, first: bool):
-    """Rows and residuals by model, node, input and bin, summed over ``blocks``."""
-    sums = 0
+def _summed_together(sizes: list[int]) -> list[list[int]]:
+    """The inputs, by their numbers of bins, in groups of at most ``CELLS`` combinations of bins."""
+    groups = []
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        fitting = [g for g in groups if math.prod(sizes[j] for j in g) * sizes[i] <= CELLS]
+        if fitting:
+            fitting[0].append(i)
+        else:
+            groups.append([i])
+    return groups
+
+
+def _level_sums(blocks, sizes: list[int], level: int, recent: list, growing: list, salt: int, share: float, first: bool):
+    """Rows and residuals by model, node, input and bin, summed over ``blocks``.
+
+    Adding up the combinations of several inputs' bins takes one step a row instead of one for each input.
+    """
+    groups = [(g, [sizes[i] for i in g]) for g in _summed_together(sizes)]
+    sums = None
     for bins, labels, keys, folds, margins in blocks:
         taken, found = _sampled(keys, salt, share), []
+        cells = []
+        for group, shape in groups:
+            cell = bins[group[0]].astype(np.uint16)
+            for i, size in zip(group[1:], shape[1:]):
+                cell = cell * np.uint16(size) + bins[i]
+            cells.append(cell)
         for k, splits in enumerate(growing):
-            residual = labels if first else 4 * labels / (1 + np.exp(2 * labels * (margins[k] + margin(bins, *recent[k]))))
-            weight = (COUNT + np.rint(residual * float(STEPS))) * (taken & (folds != k))
-            start = node_numbers(bins, splits, level) * np.uint8(BINS)
-            found.append([np.bincount(start + row, weight, BINS << level) for row in bins])
-        found = np.array(found)
-        rows = np.rint(found / COUNT)
-        sums = sums + np.stack([rows, found - rows * COUNT])
-    if not np.isscalar(sums):
-        yield sums
+            residual = labels
+            if not first:
+                before = (margins[k] + margin(bins, *recent[k])).astype(np.float32)
+                residual = 4 * labels / (1 + np.exp(2 * labels * before))
+            weight = (COUNT + np.rint(residual * np.float32(STEPS)).astype(float)) * (taken & (folds != k))
+            node = node_numbers(bins, splits, level).astype(np.uint16)
+            found += [np.bincount(node * np.uint16(math.prod(shape)) + cell, weight, math.prod(shape) << level)
+                      for cell, (_, shape) in zip(cells, groups)]
+        rows = [np.rint(f / COUNT) for f in found]
+        found = [np.stack([n, f - n * COUNT]) for n, f in zip(rows, found)]
+        sums = [a + b for a, b in zip(sums, found)] if sums else found
+    if sums:
+        by_input = np.zeros((2, len(growing), len(sizes), 1 << level, BINS))
+        for place, cells in enumerate(sums):
+            k, (group, shape) = place // len(groups), groups[place % len(groups)]
+            cells = cells.reshape(2, 1 << level, *shape)
+            for axis, i in enumerate(group):
+                by_input[:, k, i, :, :sizes[i]] = cells.sum(tuple(a + 2 for a in range(len(group)) if a != axis))
+        yield by_input
 
 
 def _best_splits(rows: np.ndarray, residuals: np.ndarray):
@@ -175,7 +210,7 @@ def fit(rows: DataFrame, inputs: list, label: str, trees: int, rate: float, dept
     models grow side by side in the same passes. Otherwise there is one model of all rows.
     """
     bounds = bin_bounds(rows, inputs)
-    state = _blocks(rows, inputs, label, fold, bounds, folds).persist(StorageLevel.MEMORY_AND_DISK)
+    state = _blocks(rows, inputs, label, fold, bounds, folds).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     splits, leaves = [[] for _ in range(folds)], [[] for _ in range(folds)]
     gains = np.zeros((folds, len(inputs)))
     salts = np.random.default_rng(seed).integers(0, 2 ** 32, trees).tolist()
@@ -187,10 +222,10 @@ def fit(rows: DataFrame, inputs: list, label: str, trees: int, rate: float, dept
             kept = t
         growing, recent = [[] for _ in range(folds)], [(splits[k][kept:], leaves[k][kept:]) for k in range(folds)]
         for level in range(depth):
-            task = (level, recent, growing, salts[t], share, t == 0)
+            task = ([len(b) + 1 for b in bounds], level, recent, growing, salts[t], share, t == 0)
             sums = sum(state.mapPartitions(lambda blocks, task=task: _level_sums(blocks, *task)).collect(),
-                       np.zeros((2, folds, len(inputs), BINS << level)))
-            counts, residuals = sums.reshape(2, folds, len(inputs), 1 << level, BINS).swapaxes(2, 3)
+                       np.zeros((2, folds, len(inputs), 1 << level, BINS)))
+            counts, residuals = sums.swapaxes(2, 3)
             if old:
                 old.unpersist()
                 old = None
@@ -214,4 +249,4 @@ def _with_margins(state, recent: list):
         *rest, margins = block
         return (*rest, np.stack([m + margin(rest[0], *r) for m, r in zip(margins, recent)]).astype(np.float32))
 
-    return state.map(add).persist(StorageLevel.MEMORY_AND_DISK)
+    return state.map(add).persist(StorageLevel.MEMORY_AND_DISK_DESER)

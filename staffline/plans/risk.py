@@ -36,7 +36,7 @@ MAX_INLINE_CODES = 10000
 
 
 # Changing the way features are made or trees are fitted changes the model.
-FEATURES_VERSION = 3
+FEATURES_VERSION = 4
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +53,22 @@ def test_labels_of_the_left_out_fold_change_nothing(rows):
     turned = rows.withColumn("label", F.when(F.col("fold") == 1, 1 - F.col("label")).otherwise(F.col("label")))
     other = fitted(turned, share=1.0, fold="fold", folds=3)
     assert other[1] == plain[1] and other[0] != plain[0] and other[2] != plain[2]
+
+
+def test_sums_of_several_inputs_together_are_those_of_each_input():
+    draw = np.random.default_rng(7)
+    sizes, count, level = [32, 5, 1, 32, 9, 2, 32], 500, 2
+    bins = np.stack([draw.integers(0, size, count).astype(np.uint8) for size in sizes])
+    labels, keys = draw.choice([-1, 1], count).astype(np.int8), draw.integers(0, 2 ** 32, count).astype(np.uint32)
+    block = (bins, labels, keys, np.full(count, -1, np.int16), np.zeros((1, count), np.float32))
+    tree = [[0, 15], [3, 20], [1, 2]]
+    together = boosting._summed_together(sizes)
+    assert sorted(sum(together, [])) == list(range(len(sizes))) and len(together) < len(sizes)
+    (rows, residuals), = boosting._level_sums([block, block], sizes, level, [([], [])], [tree], 5, 1.0, True)
+    node = boosting.node_numbers(bins, tree, level)
+    for i in range(len(sizes)):
+        for at in range(1 << level):
+            inside = node == at
+            assert rows[0, i, at].tolist() == (2 * np.bincount(bins[i][inside], minlength=boosting.BINS)).tolist()
+            wanted = 2 * boosting.STEPS * np.bincount(bins[i][inside], labels[inside], boosting.BINS)
+            assert residuals[0, i, at].tolist() == wanted.tolist()
