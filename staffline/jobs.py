@@ -455,7 +455,8 @@ def _saved_model(spark: SparkSession, folder: str, name: str, settings: risk.Mod
         shared_dir(spark)
         data = roster(spark, folder)
         codes = risk.category_codes(cohorts.dashboard_view(data)).checkpoint()
-        model = risk.train(learning_rows(data, codes).checkpoint(), settings)
+        rows = tables.Workspace(spark).write(learning_rows(data, codes), f"{name}_learning_rows")
+        model = risk.train(spark.read.parquet(rows), settings)
         model.save(spark, f"{place}/model")
         codes.write.mode("overwrite").parquet(f"{place}/codes")
     if place not in _FITTED:

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from staffline.operators.distributions import exact_quantiles
 
 BINS = 32
-BLOCK_ROWS = 1 << 15
+BLOCK_ROWS = 1 << 16
 # A row adds COUNT plus its residual in steps of 1 / STEPS, so one sum holds both exactly:
 # the residuals of a block stay below COUNT / 2.
-STEPS, COUNT = 1 << 14, 1 << 33
+STEPS, COUNT = 1 << 14, 1 << 34
 # Inputs are summed together as long as their bins have no more combinations than this.
 CELLS = 1 << 10
 # The cut of a node that isn't split: no bin lies above it.

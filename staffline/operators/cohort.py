@@ -13,12 +13,12 @@ from staffline.functions import dates, numbers
 # Columns the dashboard strips of outer white space (tabs included).
 STRIPPED_COLUMNS = ["Department", "Sex", "PerformanceScore", "RecruitmentSource", "EmploymentStatus"]
 # Outer white space as the dashboard strips it: space, tab, line breaks, form feed, vertical tab.
-_OUTER = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+_OUTER = " \t\n\r\f\x0B"
 
 
 def strip_outer(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _OUTER, "")
+    return F.btrim(c, F.lit(_OUTER))
 
 
 def dashboard_view(roster: DataFrame, as_of=dates.DEFAULT_AS_OF) -> DataFrame:

@@ -195,3 +195,11 @@ def test_csv_quotes_survive_other_readers(spark, tmp_path):
     csv_io.write_csv(spark.createDataFrame([(v,) for v in values], "v string").coalesce(1), path)
     assert sorted(r[0] for r in csv_io.read_csv_text(spark, path, ["v"]).collect()) == sorted(values)
     assert sorted(pd.read_csv(glob.glob(f"{path}/*.csv")[0])["v"]) == sorted(values)
+
+
+def test_only_outer_white_space_of_category_values_is_stripped(spark):
+    # Made up: the line separator isn't white space that the view strips, so the space before it is inside.
+    values = ["\t Sales \r\n", "IT \u2028", " \x0b", "a b", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    found = [r[0] for r in rows.orderBy("i").select(cohorts.strip_outer("v")).collect()]
+    assert found == ["Sales", "IT \u2028", "", "a b", None]
