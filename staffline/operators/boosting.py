@@ -54,6 +54,19 @@ class BoostedTrees:
 
         return rows.withColumn("probability", probability(*[F.col(c).cast("double") for c in self.inputs]))
 
+    def transform_changed(self, rows: DataFrame, values: dict[str, float], out: str) -> DataFrame:
+        """Add ``out``, a struct with the ``probability`` of the label 1 as ``transform`` gives it and, named after each
+        input in ``values``, what it would be if only this input had that value."""
+        places = [self.inputs.index(name) for name in values]
+        set_to = [int(np.searchsorted(self.bounds[i], value)) for i, value in zip(places, values.values())]
+
+        @F.pandas_udf(", ".join(f"`{name}` double" for name in ["probability", *values]))
+        def probabilities(*columns: pd.Series) -> pd.DataFrame:
+            margins = changed_margins(binned(columns, self.bounds), list(zip(places, set_to)), self.splits, self.leaves)
+            return pd.DataFrame((1 / (1 + np.exp(-2 * margins))).T, columns=["probability", *values])
+
+        return rows.withColumn(out, probabilities(*[F.col(c).cast("double") for c in self.inputs]))
+
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame([(json.dumps(asdict(self)),)], "model string").coalesce(1).write.mode("overwrite").text(path)
 
@@ -87,6 +100,27 @@ def margin(bins: np.ndarray, splits, leaves) -> np.ndarray:
     return total
 
 
+def changed_margins(bins: np.ndarray, changes: list, splits, leaves) -> np.ndarray:
+    """The ``margin`` of each row, then for each (input, bin) of ``changes`` the margin with only this input changed.
+
+    Only trees that ask for the input are followed again.
+    """
+    totals = np.zeros((1 + len(changes), bins.shape[1]))
+    for tree, values in zip(splits, leaves):
+        levels, asked = len(values).bit_length() - 1, {column for column, cut in tree if cut != NO_CUT}
+        own = np.take(values, node_numbers(bins, tree, levels), mode="clip")
+        totals[0] += own
+        for total, (column, changed) in zip(totals[1:], changes):
+            if column in asked:
+                kept = bins[column].copy()
+                bins[column] = changed
+                total += np.take(values, node_numbers(bins, tree, levels), mode="clip")
+                bins[column] = kept
+            else:
+                total += own
+    return totals
+
+
 def bin_bounds(rows: DataFrame, inputs: list) -> list:
     """Up to 31 bounds for each input: between all its values if they are few, else at equal shares of rows."""
     counts = (rows.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in inputs])).alias("input", "value"))

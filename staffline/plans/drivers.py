@@ -39,16 +39,9 @@ def risk_drivers(model: BoostedTrees, features: DataFrame) -> DataFrame:
     features = features.select("EmpID", *risk.FEATURES)
     typical = typical_values(features)
 
-    def probability(rows: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(rows).withColumn(name, risk.probability_of_leaving(rows))
-        return scored.drop("probability")
-
-    scored = probability(features, "p")
-    for name in risk.FEATURES:
-        changed = scored.withColumn("own", F.col(name)).withColumn(name, F.lit(typical[name]))
-        scored = probability(changed, f"p_{name}").withColumn(name, F.col("own")).drop("own")
+    scored = model.transform_changed(features, typical, "p")
     effects = F.array(*[F.struct(
-        (-F.bround(100 * (F.col("p") - F.col(f"p_{name}")), 1) + 0.0).alias("order"), F.lit(name).alias("feature"),
+        (-F.bround(100 * (F.col("p.probability") - F.col(f"p.{name}")), 1) + 0.0).alias("order"), F.lit(name).alias("feature"),
         F.col(name).alias("value"), F.lit(typical[name]).alias("typical_value")) for name in risk.FEATURES])
     return scored.select("EmpID", F.posexplode(F.array_sort(effects)).alias("place", "effect")).select(
         "EmpID", "effect.feature", "effect.value", "effect.typical_value",

@@ -72,3 +72,13 @@ def test_sums_of_several_inputs_together_are_those_of_each_input():
             assert rows[0, i, at].tolist() == (2 * np.bincount(bins[i][inside], minlength=boosting.BINS)).tolist()
             wanted = 2 * boosting.STEPS * np.bincount(bins[i][inside], labels[inside], boosting.BINS)
             assert residuals[0, i, at].tolist() == wanted.tolist()
+
+
+def test_changed_inputs_are_scored_as_rows_that_have_the_other_value(rows):
+    model, values = fitted(rows, trees=8)[0], {"a": 2.0, "b": 55.5}
+    found = model.transform_changed(rows, values, "p").select("id", "p.*").orderBy("id").collect()
+    wanted = [model.transform(changed).orderBy("id").select("probability").collect()
+              for changed in (rows, *[rows.withColumn(name, F.lit(value)) for name, value in values.items()])]
+    for column, scores in zip(("probability", "a", "b"), wanted):
+        assert [r[column] for r in found] == [r["probability"] for r in scores]
+    assert len({r["a"] for r in found}) > 1
